@@ -60,10 +60,14 @@ def running_total(df: DataFrame, order: str, weight, out_col: str,
     if n_buckets is None:
         n_buckets = BUCKETS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
     bounds = _bucket_bounds(df, order, n_buckets) if n_buckets > 1 else []
-    splits = [float("-inf")] + bounds + [float("inf")]
-    bucketizer = Bucketizer(splits=splits, inputCol="_order_d", outputCol="_bucket_d")
-    bucketed = bucketizer.transform(df.withColumn("_order_d", F.col(order).cast("double")))
-    bucketed = bucketed.withColumn("_bucket", F.col("_bucket_d").cast("int")).drop("_order_d", "_bucket_d")
+    if bounds:
+        splits = [float("-inf")] + bounds + [float("inf")]
+        bucketizer = Bucketizer(splits=splits, inputCol="_order_d", outputCol="_bucket_d")
+        bucketed = bucketizer.transform(df.withColumn("_order_d", F.col(order).cast("double")))
+        bucketed = bucketed.withColumn("_bucket", F.col("_bucket_d").cast("int")) \
+            .drop("_order_d", "_bucket_d")
+    else:
+        bucketed = df.withColumn("_bucket", F.lit(0))
 
     bucketed = bucketed.withColumn("_weight", weight)
 

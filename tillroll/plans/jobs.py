@@ -339,3 +339,91 @@ def profile_null_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_profile_cardinality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct values per raw column."""
     return profiling.approx_profile_cardinality(_raw(spark, tables_dir))
+
+
+# Jobs that write.
+
+def build_star_schema(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Build the star schema from the raw export and write it to ``target``
+    (a fresh folder below the checkpoint folder when not given)."""
+    from tillroll.plans.loading import build_star_schema as build
+
+    return build(spark, raw_path(tables_dir), target or scratch_path(spark, "warehouse"))
+
+
+def sales_reports(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Save the eight titled reports over the stored star schema; returns the manifest."""
+    from tillroll.sources.export import save_titled
+
+    frames = pipelines.sales_report_frames(_star(spark, tables_dir))
+    return save_titled(spark, frames, out_dir or scratch_path(spark, "reports"))
+
+
+def profile_raw_sales(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                      run_at: str | None = None) -> DataFrame:
+    """Profile the raw export and save the sections stamped with one run time."""
+    import datetime
+
+    from tillroll.sources.export import save_titled
+
+    raw = _raw(spark, tables_dir)
+    profile = profiling.profile_sections(raw)
+    stamp = run_at or datetime.datetime.now(datetime.timezone.utc).strftime("%Y-%m-%d %H:%M:%S")
+    save_titled(spark, {"head_rows": profiling.head_rows(raw, 5),
+                        "profile_values": profiling.profile_values(raw),
+                        "profile": profile},
+                out_dir or scratch_path(spark, "profile"), stamp)
+    return profile
+
+
+def sql_customer_baskets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer baskets through the SQL table function."""
+    from tillroll.plans.sql_functions import CUSTOMER_BASKETS_FUNCTION, register_basket_functions
+
+    register_basket_functions(spark, _star(spark, tables_dir))
+    return spark.sql(f"SELECT * FROM {CUSTOMER_BASKETS_FUNCTION}()")
+
+
+def sql_daily_baskets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily baskets through the SQL table function."""
+    from tillroll.plans.sql_functions import DAILY_BASKETS_FUNCTION, register_basket_functions
+
+    register_basket_functions(spark, _star(spark, tables_dir))
+    return spark.sql(f"SELECT * FROM {DAILY_BASKETS_FUNCTION}()")
+
+
+# Mining and approximate reports.
+
+def association_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Support, confidence and lift of item pairs bought together in 3+ baskets."""
+    from tillroll.operators import mining
+
+    return mining.association_rules(_star(spark, tables_dir), 3)
+
+
+def frequent_itemsets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Item sets of any size contained in enough customer baskets."""
+    from tillroll.operators import mining
+
+    return mining.frequent_itemsets(_star(spark, tables_dir))
+
+
+def approx_basket_quartiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated quartiles of basket revenue."""
+    from tillroll.operators import mining
+
+    return mining.approx_basket_quartiles(baskets.basket_totals(_star(spark, tables_dir)))
+
+
+def approx_top_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Item pairs holding at least 0.1% of all pair counts."""
+    from tillroll.operators import mining
+
+    return mining.approx_top_pairs(_star(spark, tables_dir))
+
+
+def item_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Up to ten unbought items per customer from basket co-occurrence."""
+    from tillroll.operators import mining
+
+    return mining.item_recommendations(_star(spark, tables_dir))
