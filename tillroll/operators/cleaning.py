@@ -20,16 +20,15 @@ def dedup_first(df: DataFrame, keys: list[str] | None = None, order: str = LINE_
     """Keep the first row (smallest ``order``) for each value of ``keys``.
 
     Keys compare as exact values; all rows with a null key form one group.
-    The row is chosen with ``min(struct(order, ...))``, an aggregate that
-    Spark combines on the map side, so a key that holds a large share of the
-    rows is reduced to one row per input partition before the shuffle.
+    ``order`` must be unique, like a line number.  The smallest ``order`` per
+    key is found with a hash aggregate over just the key and order columns,
+    combined on the map side (a key holding a large share of the rows costs
+    one row per input partition), and the rows are then kept with a semi
+    join on the unique order column, whose values spread evenly over tasks.
     """
     keys = keys or ["transaction_id"]
-    others = [c for c in df.columns if c not in keys and c != order]
-    first = F.min(F.struct(F.col(order), *[F.col(c) for c in others])).alias("_first")
-    picked = df.groupBy(*keys).agg(first)
-    return picked.select(*[F.col(f"_first.{c}").alias(c) if c not in keys else F.col(c)
-                           for c in df.columns])
+    firsts = df.groupBy(*keys).agg(F.min(order).alias("_first")).select(F.col("_first").alias(order))
+    return df.join(firsts, on=order, how="left_semi").select(*df.columns)
 
 
 def fill_default(df: DataFrame, values: dict[str, object]) -> DataFrame:

@@ -32,7 +32,7 @@ def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _clean(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return pipelines.clean_sales(_raw(spark, tables_dir))
+    return pipelines.clean_sales(_raw(spark, tables_dir), scratch_path(spark, "clean"))
 
 
 def _star(spark: SparkSession, tables_dir: str) -> StarSchema:

@@ -56,15 +56,25 @@ CLEAN_COLUMNS = [
 ]
 
 
-def clean_sales(raw: DataFrame) -> DataFrame:
+def clean_sales(raw: DataFrame, scratch: str | None = None) -> DataFrame:
     """All cleaning steps in order, then the calendar columns of the sale date.
 
     Deduplicate on the raw id, fill a missing discount with 'False', drop
     rows with three or more nulls, parse numbers and dates, normalise text,
     flag and repair prices, impute items from the first complete row with
     the same category and price, parse the discount flag.
+
+    Imputation reads the repaired rows twice (for the donors and for the
+    rows to fill).  With ``scratch`` (a shared folder) the repaired rows are
+    written there once, so the deduplication shuffle runs once instead of
+    once per reader.
     """
-    return with_calendar(discount_step(raw), "transaction_date").select(*CLEAN_COLUMNS)
+    repaired = repair_step(raw)
+    if scratch:
+        repaired = stage(repaired, f"{scratch}/repaired")
+    imputed = cleaning.impute_item(repaired, "item", ["category", "price_per_unit"], LINE_NO)
+    finished = cleaning.coerce_boolean(imputed, "discount_applied")
+    return with_calendar(finished, "transaction_date").select(*CLEAN_COLUMNS)
 
 
 def build_star(clean: DataFrame, scratch: str) -> tuple[StarSchema, DataFrame]:
