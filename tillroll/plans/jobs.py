@@ -353,27 +353,15 @@ def build_star_schema(spark: SparkSession, tables_dir: str, target: str | None =
 
 def sales_reports(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Save the eight titled reports over the stored star schema; returns the manifest."""
-    from tillroll.sources.export import save_titled
-
-    frames = pipelines.sales_report_frames(_star(spark, tables_dir))
-    return save_titled(spark, frames, out_dir or scratch_path(spark, "reports"))
+    return pipelines.save_sales_reports(spark, _star(spark, tables_dir),
+                                        out_dir or scratch_path(spark, "reports"))
 
 
 def profile_raw_sales(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                       run_at: str | None = None) -> DataFrame:
     """Profile the raw export and save the sections stamped with one run time."""
-    import datetime
-
-    from tillroll.sources.export import save_titled
-
-    raw = _raw(spark, tables_dir)
-    profile = profiling.profile_sections(raw)
-    stamp = run_at or datetime.datetime.now(datetime.timezone.utc).strftime("%Y-%m-%d %H:%M:%S")
-    save_titled(spark, {"head_rows": profiling.head_rows(raw, 5),
-                        "profile_values": profiling.profile_values(raw),
-                        "profile": profile},
-                out_dir or scratch_path(spark, "profile"), stamp)
-    return profile
+    return pipelines.save_profile(spark, _raw(spark, tables_dir),
+                                  out_dir or scratch_path(spark, "profile"), run_at)
 
 
 def sql_customer_baskets(spark: SparkSession, tables_dir: str) -> DataFrame:

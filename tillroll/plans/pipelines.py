@@ -133,3 +133,27 @@ def sales_report_frames(wh: StarSchema) -> dict[str, DataFrame]:
         reports.top_customers(reports.customer_totals(wh), 10),
     ]
     return dict(zip(REPORT_TITLES, frames))
+
+
+def save_sales_reports(spark, wh: StarSchema, out_dir: str) -> DataFrame:
+    """Save the eight reports under ``out_dir``, replacing earlier output; returns
+    the manifest of titles and saved row counts."""
+    from tillroll.sources.export import save_titled
+
+    return save_titled(spark, sales_report_frames(wh), out_dir)
+
+
+def save_profile(spark, raw: DataFrame, out_dir: str, run_at: str | None = None) -> DataFrame:
+    """Profile raw rows and save the first rows, the value lists and the column
+    profile, all stamped with one run time; returns the column profile."""
+    import datetime
+
+    from tillroll.operators import profiling
+    from tillroll.sources.export import save_titled
+
+    profile = profiling.profile_sections(raw)
+    stamp = run_at or datetime.datetime.now(datetime.timezone.utc).strftime("%Y-%m-%d %H:%M:%S")
+    save_titled(spark, {"head_rows": profiling.head_rows(raw, 5),
+                        "profile_values": profiling.profile_values(raw),
+                        "profile": profile}, out_dir, stamp)
+    return profile
