@@ -10,16 +10,18 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Characters treated as white space around a value: the Unicode white-space
-# characters (tab, line feed, vertical tab, form feed, carriage return, the
-# information separators 1C-1F, space, next line, no-break space, Ogham
-# space, the en-quad to hair spaces 2000-200A, line and paragraph
-# separators, narrow no-break space, medium mathematical space and
-# ideographic space).  Spark's ``trim`` removes only the plain space.
-WHITESPACE_CLASS = (
-    r"[\t\n\x0B\f\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
-    r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
-)
-OUTER_WHITESPACE = f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$"
+# characters, as code points - tab, line feed, vertical tab, form feed,
+# carriage return, the information separators 1C-1F, space, next line,
+# no-break space, Ogham space mark, the en quad to hair space range
+# 2000-200A, line separator, paragraph separator, narrow no-break space,
+# medium mathematical space and ideographic space.  Spark's one-argument
+# ``trim`` removes only the plain space.
+WHITESPACE_CODE_POINTS = [
+    0x09, 0x0A, 0x0B, 0x0C, 0x0D, 0x1C, 0x1D, 0x1E, 0x1F, 0x20, 0x85, 0xA0, 0x1680,
+    0x2000, 0x2001, 0x2002, 0x2003, 0x2004, 0x2005, 0x2006, 0x2007, 0x2008, 0x2009, 0x200A,
+    0x2028, 0x2029, 0x202F, 0x205F, 0x3000,
+]
+WHITESPACE_CHARS = "".join(chr(c) for c in WHITESPACE_CODE_POINTS)
 
 # A plain decimal number: optional sign, digits with an optional fraction
 # (or a bare fraction), optional exponent.  Anything else, including
@@ -36,8 +38,12 @@ FALSE_WORDS = ["false", "f", "no", "n", "0"]
 
 
 def strip_whitespace(col: Column) -> Column:
-    """Remove leading and trailing Unicode white space; inner spaces stay."""
-    return F.regexp_replace(col, OUTER_WHITESPACE, "")
+    """Remove leading and trailing Unicode white space; inner spaces stay.
+
+    A plain character trim, not a regular expression, so it stays cheap in
+    generated code.
+    """
+    return F.btrim(col, F.lit(WHITESPACE_CHARS))
 
 
 def normalize_text(col: Column) -> Column:

@@ -10,7 +10,7 @@ with the Spark jobs.  They are written for clarity, not speed.
 from __future__ import annotations
 
 from tillroll.functions.text import (DECIMAL_NUMBER, FALSE_WORDS, ISO_DATE_SHAPE,
-                                     OUTER_WHITESPACE, TRUE_WORDS)
+                                     TRUE_WORDS, WHITESPACE_CODE_POINTS)
 from tillroll.schema import NA_TOKENS, RAW_TEXT_COLUMNS
 
 
@@ -18,8 +18,11 @@ def _quoted(values: list[str]) -> str:
     return ", ".join("'" + v.replace("'", "''") + "'" for v in values)
 
 
+_WHITESPACE = " || ".join(f"chr({c})" for c in WHITESPACE_CODE_POINTS)
+
+
 def _strip(expr: str) -> str:
-    return f"regexp_replace({expr}, '{OUTER_WHITESPACE}', '', 'g')"
+    return f"trim({expr}, {_WHITESPACE})"
 
 
 def _number(col: str) -> str:

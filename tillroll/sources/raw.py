@@ -40,9 +40,20 @@ def map_missing_tokens(df: DataFrame, na_tokens: list[str] = NA_TOKENS) -> DataF
     )
 
 
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """Hash-partition ``df`` by ``key`` when its scan gives fewer partitions than
+    the session's parallelism (one large file, or one row group, is read by a
+    single task).  Inputs already split into enough partitions are left as
+    they are, so a large multi-file input pays nothing."""
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target, key)
+
+
 def read_raw_sales(spark: SparkSession, path: str, na_tokens: list[str] = NA_TOKENS) -> DataFrame:
     """Read a Parquet copy of the export: ``line_no`` plus eleven text columns."""
-    raw = spark.read.schema(RAW_SCHEMA).parquet(path)
+    raw = spread(spark.read.schema(RAW_SCHEMA).parquet(path), LINE_NO)
     return map_missing_tokens(raw, na_tokens)
 
 

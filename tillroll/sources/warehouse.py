@@ -13,7 +13,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.schema import (DIM_CUSTOMERS, DIM_DATES, DIM_LOCATIONS, DIM_PRODUCTS,
-                             FACT_SALES, WAREHOUSE_SCHEMAS)
+                             FACT_SALES, PRIMARY_KEYS, WAREHOUSE_SCHEMAS)
 
 
 def table_path(namespace: str, name: str) -> str:
@@ -34,7 +34,12 @@ def read_table(spark: SparkSession, namespace: str, name: str) -> DataFrame:
     schema = WAREHOUSE_SCHEMAS[name]
     if not table_exists(spark, namespace, name):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(table_path(namespace, name))
+    table = spark.read.schema(schema).parquet(table_path(namespace, name))
+    if name == FACT_SALES:
+        from tillroll.sources.raw import spread
+
+        table = spread(table, PRIMARY_KEYS[FACT_SALES])
+    return table
 
 
 @dataclass
