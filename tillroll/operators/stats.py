@@ -45,20 +45,28 @@ def exact_quantiles(values: DataFrame, col: str, probs: list[float], n: int) ->
 
 def describe_columns(df: DataFrame, cols: list[str]) -> DataFrame:
     """Per column: count, mean, sample deviation (null below two values),
-    minimum, quartiles and maximum of the non-null values."""
-    parts = []
-    for c in cols:
+    minimum, quartiles and maximum of the non-null values.
+
+    The simple statistics of all columns come from one aggregate; the
+    quartiles of each column from ``exact_quantiles``.
+    """
+    stats = []
+    for i, c in enumerate(cols):
         x = F.col(c).cast("double")
-        basic = df.agg(F.count(x).alias("n"), F.avg(x).alias("mean"),
-                       F.stddev_samp(x).alias("std"), F.min(x).alias("min"),
-                       F.max(x).alias("max")).first()
-        quart = exact_quantiles(df, c, [0.25, 0.5, 0.75], int(basic["n"]))
+        stats += [F.count(x).alias(f"n{i}"), F.avg(x).alias(f"mean{i}"),
+                  F.stddev_samp(x).alias(f"std{i}"), F.min(x).alias(f"min{i}"),
+                  F.max(x).alias(f"max{i}")]
+    basic = df.agg(*stats).first()
+    parts = []
+    for i, c in enumerate(cols):
+        n = int(basic[f"n{i}"])
+        quart = exact_quantiles(df, c, [0.25, 0.5, 0.75], n)
         parts.append(quart.select(
             F.lit(c).alias("column_name"),
-            F.lit(int(basic["n"])).cast("long").alias("n"),
-            F.lit(basic["mean"]).cast("double").alias("mean"),
-            F.lit(basic["std"]).cast("double").alias("std"),
-            F.lit(basic["min"]).cast("double").alias("min"),
+            F.lit(n).cast("long").alias("n"),
+            F.lit(basic[f"mean{i}"]).cast("double").alias("mean"),
+            F.lit(basic[f"std{i}"]).cast("double").alias("std"),
+            F.lit(basic[f"min{i}"]).cast("double").alias("min"),
             F.col("q0").alias("p25"), F.col("q1").alias("p50"), F.col("q2").alias("p75"),
-            F.lit(basic["max"]).cast("double").alias("max")))
+            F.lit(basic[f"max{i}"]).cast("double").alias("max")))
     return reduce(DataFrame.unionByName, parts)

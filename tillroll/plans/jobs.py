@@ -300,8 +300,15 @@ def top_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def profile_describe(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Summary statistics of the numeric basket columns."""
-    return reports.profile_describe(baskets.basket_totals(_star(spark, tables_dir)))
+    """Summary statistics of the numeric basket columns.
+
+    The basket totals are written once to the shared scratch folder, since
+    the statistics read them several times.
+    """
+    from tillroll.operators.keys import stage
+
+    totals = stage(baskets.basket_totals(_star(spark, tables_dir)), scratch_path(spark, "baskets"))
+    return reports.profile_describe(totals)
 
 
 # Profiles of the raw export.
