@@ -44,3 +44,13 @@ def with_calendar(df: DataFrame, date_col: str) -> DataFrame:
         quarter(d).alias("qtr"),
         is_weekend(d).alias("is_weekend"),
     )
+
+
+def date_key(ts: Column) -> Column:
+    """The calendar day of a timestamp as a date (the time of day dropped)."""
+    return F.to_date(ts)
+
+
+def date_key_text(ts: Column) -> Column:
+    """The calendar day of a timestamp as ``dd-MM-yyyy`` text."""
+    return F.date_format(ts, "dd-MM-yyyy")

@@ -179,3 +179,25 @@ def top_pairs(pairs: DataFrame, min_count: int = 3, scratch: str | None = None)
     kept = pairs.filter(F.col("pair_count") >= min_count)
     order = [F.col("pair_count").desc(), F.col("item_a").asc(), F.col("item_b").asc()]
     return positions_in_order(kept, order, scratch=scratch)
+
+
+def ordered_baskets(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Baskets sorted by ``keys`` ascending with nulls last (a global sort,
+    range-partitioned across tasks)."""
+    return df.orderBy(*[F.col(k).asc_nulls_last() for k in keys])
+
+
+def most_frequent_item(df: DataFrame, keys: list[str], array_col: str,
+                       out_col: str = "item") -> DataFrame:
+    """The most frequent entry of an array column per group of ``keys``.
+
+    Entries are counted over all rows of a group (a null entry counts like
+    any value); ties go to the entry found at the smallest array position.
+    A group whose arrays are all empty gives null.  Counting is an aggregate
+    over exploded entries, so a large group is combined on the map side.
+    """
+    entries = df.select(*keys, F.posexplode_outer(array_col).alias("_pos", "_item"))
+    counts = entries.groupBy(*keys, "_item").agg(
+        F.count(F.col("_pos")).alias("_n"), F.min("_pos").alias("_first"))
+    return counts.groupBy(*keys).agg(
+        F.min_by("_item", F.struct((-F.col("_n")).alias("_neg"), F.col("_first"))).alias(out_col))

@@ -127,3 +127,8 @@ def monthly_top_item_whole_month(wh: StarSchema) -> DataFrame:
 def profile_describe(baskets: DataFrame) -> DataFrame:
     """Summary statistics of the numeric basket columns."""
     return describe_columns(baskets, ["qtr", "fy", "total_quantity", "total_sales"])
+
+
+def ordered_report(report: DataFrame, keys: list[str]) -> DataFrame:
+    """A report sorted by its group keys for display or export."""
+    return report.orderBy(*keys)
