@@ -33,33 +33,51 @@ def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFr
     return F.broadcast(df) if df.count() <= max_rows else df
 
 
+def default_buckets(spark) -> int:
+    return BUCKETS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _bucket_bounds(df: DataFrame, order: str, n_buckets: int) -> list[float]:
     probs = [i / n_buckets for i in range(1, n_buckets)]
     bounds = df.approxQuantile(order, probs, 1.0 / (4 * n_buckets))
     return sorted(set(float(b) for b in bounds))
 
 
+def order_sketch(order, n_buckets: int, accuracy: int = 10_000) -> F.Column:
+    """An aggregate giving bucket bounds for ``order``, to collect with
+    ``DataFrame.observe`` while another action (such as a staging write) reads
+    the rows anyway; pass the result as ``bounds`` to ``sequence_numbers``."""
+    probs = [i / n_buckets for i in range(1, n_buckets)]
+    return F.percentile_approx(order, probs, accuracy)
+
+
+def clean_bounds(values) -> list[float]:
+    """Sorted distinct bounds from an observed sketch (empty for no rows)."""
+    return sorted(set(float(v) for v in (values or []) if v is not None))
+
+
 def sequence_numbers(df: DataFrame, order: str, id_col: str = "id", start: int = 1,
-                     n_buckets: int | None = None) -> DataFrame:
+                     n_buckets: int | None = None, bounds: list[float] | None = None) -> DataFrame:
     """Add ``id_col`` = start, start+1, ... in ascending ``order``.
 
     ``order`` must be a non-null numeric column with unique values, such as
     a line number.  Work is spread over ``n_buckets`` range buckets; only the
     per-bucket counts (one row per bucket) pass through a single task.
+    Bucket ``bounds`` observed earlier save the pass that finds them.
     """
-    numbered = running_total(df, order, F.lit(1), "_running", n_buckets=n_buckets)
+    numbered = running_total(df, order, F.lit(1), "_running", n_buckets=n_buckets, bounds=bounds)
     return numbered.withColumn(id_col, (F.col("_running") + F.lit(start - 1)).cast("long")) \
         .drop("_running")
 
 
 def running_total(df: DataFrame, order: str, weight, out_col: str,
-                  n_buckets: int | None = None) -> DataFrame:
+                  n_buckets: int | None = None, bounds: list[float] | None = None) -> DataFrame:
     """Add ``out_col``: the sum of ``weight`` over all rows up to and including
     this one in ascending ``order`` (unique, non-null, numeric)."""
-    spark = df.sparkSession
-    if n_buckets is None:
-        n_buckets = BUCKETS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    bounds = _bucket_bounds(df, order, n_buckets) if n_buckets > 1 else []
+    if bounds is None:
+        if n_buckets is None:
+            n_buckets = default_buckets(df.sparkSession)
+        bounds = _bucket_bounds(df, order, n_buckets) if n_buckets > 1 else []
     if bounds:
         splits = [float("-inf")] + bounds + [float("inf")]
         bucketizer = Bucketizer(splits=splits, inputCol="_order_d", outputCol="_bucket_d")

@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions import calendar
-from tillroll.operators.keys import sequence_numbers
+from tillroll.operators.keys import sequence_numbers, stage
+from tillroll.session import scratch_path
 from tillroll.schema import (FOREIGN_KEYS, LINE_NO, MAX_CUSTOMER_ID, MAX_LOCATION_NAME,
                              MAX_PRODUCT_TEXT, MONEY, PRIMARY_KEYS)
 
@@ -75,9 +76,17 @@ def dim_dates(accepted: DataFrame) -> DataFrame:
     )
 
 
+def _first_appearances(accepted: DataFrame, keys: list[str]) -> DataFrame:
+    """Smallest line number per key, written to the shared scratch folder:
+    numbering reads it twice and it is small, so the loadable rows are
+    scanned once for it."""
+    firsts = accepted.groupBy(*keys).agg(F.min(LINE_NO).alias("_first"))
+    return stage(firsts, scratch_path(accepted.sparkSession, "first-appearances"))
+
+
 def dim_products(accepted: DataFrame, start: int = 1) -> DataFrame:
     """Distinct (item, category) pairs numbered in order of first appearance."""
-    firsts = accepted.groupBy("item", "category").agg(F.min(LINE_NO).alias("_first"))
+    firsts = _first_appearances(accepted, ["item", "category"])
     numbered = sequence_numbers(firsts, "_first", "id", start=start)
     return numbered.select(F.col("id").cast("int").alias("id"),
                            F.col("item").alias("prod_name"), "category")
@@ -85,7 +94,7 @@ def dim_products(accepted: DataFrame, start: int = 1) -> DataFrame:
 
 def dim_locations(accepted: DataFrame, start: int = 1) -> DataFrame:
     """Distinct locations numbered in order of first appearance."""
-    firsts = accepted.groupBy("location").agg(F.min(LINE_NO).alias("_first"))
+    firsts = _first_appearances(accepted, ["location"])
     numbered = sequence_numbers(firsts, "_first", "id", start=start)
     return numbered.select(F.col("id").cast("int").alias("id"), F.col("location").alias("name"))
 
@@ -127,9 +136,13 @@ def fact_projection(keyed: DataFrame) -> DataFrame:
 
 
 def build_facts(accepted: DataFrame, products: DataFrame, locations: DataFrame,
-                first_id: int = 1) -> DataFrame:
-    """Fact rows: ids from ``first_id`` in line order, with product and location keys."""
-    numbered = sequence_numbers(accepted, LINE_NO, "id", start=first_id)
+                first_id: int = 1, bounds: list[float] | None = None) -> DataFrame:
+    """Fact rows: ids from ``first_id`` in line order, with product and location keys.
+
+    ``bounds`` are line-number bucket bounds observed earlier (see
+    ``keys.order_sketch``); without them one pass finds them.
+    """
+    numbered = sequence_numbers(accepted, LINE_NO, "id", start=first_id, bounds=bounds)
     keyed = resolve_location_keys(resolve_product_keys(numbered, products), locations)
     return fact_projection(keyed)
 

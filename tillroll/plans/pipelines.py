@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillroll.functions.calendar import with_calendar
 from tillroll.operators import baskets, cleaning, reports, warehouse
-from tillroll.operators.keys import stage
+from tillroll.operators.keys import clean_bounds, default_buckets, order_sketch, stage
 from tillroll.schema import LINE_NO
 from tillroll.sources.warehouse import StarSchema
 
@@ -82,18 +82,25 @@ def build_star(clean: DataFrame, scratch: str) -> tuple[StarSchema, DataFrame]:
 
     The cleaned rows are written once to ``scratch`` (a shared folder) with
     their reject reason, so the dimension, key and fact steps read that copy
-    instead of re-running the cleaning shuffles.  The small product and
-    location dimensions are staged too, so their ids are computed once.
+    instead of re-running the cleaning shuffles.  While that copy is written
+    the bucket bounds for numbering facts are observed, which saves a pass.
+    The small product and location dimensions are staged too, so their ids
+    are computed once.
     """
-    flagged = stage(warehouse.with_reject_reason(clean), f"{scratch}/cleaned")
-    accepted = flagged.filter(F.col(warehouse.REJECT_REASON).isNull()) \
-        .drop(warehouse.REJECT_REASON)
-    rejects = flagged.filter(F.col(warehouse.REJECT_REASON).isNotNull()) \
-        .select(LINE_NO, warehouse.REJECT_REASON)
+    spark = clean.sparkSession
+    sketch = Observation("accepted_line_order")
+    reason = F.col(warehouse.REJECT_REASON)
+    flagged = warehouse.with_reject_reason(clean).observe(
+        sketch, order_sketch(F.when(reason.isNull(), F.col(LINE_NO)),
+                             default_buckets(spark)).alias("bounds"))
+    flagged = stage(flagged, f"{scratch}/cleaned")
+    bounds = clean_bounds(sketch.get.get("bounds"))
+    accepted = flagged.filter(reason.isNull()).drop(warehouse.REJECT_REASON)
+    rejects = flagged.filter(reason.isNotNull()).select(LINE_NO, warehouse.REJECT_REASON)
     products = stage(warehouse.dim_products(accepted), f"{scratch}/products")
     locations = stage(warehouse.dim_locations(accepted), f"{scratch}/locations")
     star = StarSchema(
-        facts=warehouse.build_facts(accepted, products, locations),
+        facts=warehouse.build_facts(accepted, products, locations, bounds=bounds),
         customers=warehouse.dim_customers(accepted),
         dates=warehouse.dim_dates(accepted),
         products=products,
