@@ -66,6 +66,9 @@ CASES = {
     "build_star_schema": sql.FACT_ROWS,
     "sql_customer_baskets": sql.CUSTOMER_BASKETS,
     "sql_daily_baskets": sql.DAILY_BASKETS,
+    "revenue_by_category_fy": sql.REVENUE_BY_CATEGORY_FY,
+    "basket_size_distribution": sql.BASKET_SIZE_DISTRIBUTION,
+    "quarantine_summary": sql.QUARANTINE_SUMMARY,
 }
 
 # The odd tables carry nulls, repeated rows and repeated keys.

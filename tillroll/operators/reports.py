@@ -132,3 +132,30 @@ def profile_describe(baskets: DataFrame) -> DataFrame:
 def ordered_report(report: DataFrame, keys: list[str]) -> DataFrame:
     """A report sorted by its group keys for display or export."""
     return report.orderBy(*keys)
+
+
+def revenue_by_category_fy(wh: StarSchema) -> DataFrame:
+    """Revenue, units and sold lines per product category and fiscal year."""
+    facts = wh.facts.select("trans_date", "prod_id", "quantity", "total_spent")
+    rows = _left(_facts_with_products(wh, facts), _dates(wh), "trans_date", "_date_key")
+    return (rows.filter(F.col("category").isNotNull() & F.col("fy").isNotNull())
+            .groupBy("category", "fy")
+            .agg(revenue().alias("total_sales"),
+                 F.coalesce(F.sum("quantity"), F.lit(0)).cast("long").alias("total_quantity"),
+                 F.count(F.lit(1)).cast("long").alias("n_lines")))
+
+
+def _facts_with_products(wh: StarSchema, facts: DataFrame) -> DataFrame:
+    from tillroll.operators.baskets import _products
+
+    return _left(facts, _products(wh), "prod_id", "_prod_key")
+
+
+def basket_size_distribution(wh: StarSchema) -> DataFrame:
+    """Number of customer baskets per basket size (entries, repeats and
+    missing products counted)."""
+    facts = wh.facts.select("cust_id", "trans_date", "loc_id")
+    rows = _left(facts, _locations(wh), "loc_id", "_loc_key")
+    sizes = rows.groupBy("cust_id", "trans_date", "loc_name").agg(
+        F.count(F.lit(1)).cast("long").alias("n_entries"))
+    return sizes.groupBy("n_entries").agg(F.count(F.lit(1)).cast("long").alias("n_baskets"))

@@ -219,3 +219,12 @@ def fiscal_calendar_mismatches(dates: DataFrame) -> DataFrame:
     differs = reduce(lambda a, b: a | b,
                      [~F.col(c).eqNullSafe(F.col(f"expected_{c}")) for c in expected])
     return with_expected.filter(differs)
+
+
+def quarantine_summary(clean: DataFrame) -> DataFrame:
+    """Rejected cleaned rows per reason and sale month (``yyyy-MM``, null
+    when the date is missing)."""
+    rejected = with_reject_reason(clean).filter(F.col(REJECT_REASON).isNotNull())
+    month = F.date_format(F.col("transaction_date"), "yyyy-MM")
+    return (rejected.groupBy(F.col(REJECT_REASON), month.alias("sale_month"))
+            .agg(F.count(F.lit(1)).cast("long").alias("n_rows")))

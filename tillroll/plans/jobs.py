@@ -422,3 +422,20 @@ def item_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
     from tillroll.operators import mining
 
     return mining.item_recommendations(_star(spark, tables_dir))
+
+
+# Further reports.
+
+def revenue_by_category_fy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue, units and sold lines per product category and fiscal year."""
+    return reports.revenue_by_category_fy(_star(spark, tables_dir))
+
+
+def basket_size_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer baskets per number of entries."""
+    return reports.basket_size_distribution(_star(spark, tables_dir))
+
+
+def quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected raw rows per reason and sale month."""
+    return warehouse.quarantine_summary(_clean(spark, tables_dir))

@@ -408,3 +408,24 @@ RAW_SALES_PROFILE = f"WITH {_RAW}, {_NULL_ROWS} " + " UNION ALL ".join(
     f"CAST(count(*) AS BIGINT) AS n_rows, CAST(count({c}) AS BIGINT) AS n_non_null, "
     f"CAST(count(DISTINCT {c}) AS BIGINT) AS n_distinct FROM {rows}"
     for s, rows in (("all", "raw"), ("with_nulls", "nr")) for i, c in enumerate(RAW_TEXT_COLUMNS))
+
+REVENUE_BY_CATEGORY_FY = """SELECT p.category, d.fy,
+       CAST(coalesce(sum(f.total_spent), 0) AS DOUBLE) AS total_sales,
+       CAST(coalesce(sum(f.quantity), 0) AS BIGINT) AS total_quantity,
+       CAST(count(*) AS BIGINT) AS n_lines
+FROM wh_fact_sales f
+LEFT JOIN wh_products p ON f.prod_id = p.id
+LEFT JOIN wh_dates d ON f.trans_date = d.trans_date
+WHERE p.category IS NOT NULL AND d.fy IS NOT NULL
+GROUP BY p.category, d.fy"""
+
+BASKET_SIZE_DISTRIBUTION = """SELECT n_entries, CAST(count(*) AS BIGINT) AS n_baskets
+FROM (SELECT CAST(count(*) AS BIGINT) AS n_entries
+      FROM wh_fact_sales f LEFT JOIN wh_locations l ON f.loc_id = l.id
+      GROUP BY f.cust_id, f.trans_date, l.name)
+GROUP BY n_entries"""
+
+QUARANTINE_SUMMARY = (f"WITH {_CLEAN_CHAIN}, {_REASONED} "
+                      "SELECT reason, strftime(transaction_date, '%Y-%m') AS sale_month, "
+                      "CAST(count(*) AS BIGINT) AS n_rows FROM reasoned WHERE reason IS NOT NULL "
+                      "GROUP BY reason, sale_month")
