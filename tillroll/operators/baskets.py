@@ -23,22 +23,27 @@ BASKET_KEYS = ["cust_id", "trans_date", "month_name", "qtr", "fy", "is_weekend",
 DAY_KEYS = ["trans_date", "month_name", "fy", "qtr", "is_weekend"]
 
 
-def _locations(wh: StarSchema) -> DataFrame:
+def location_names(wh: StarSchema) -> DataFrame:
+    """Location id to name, broadcast after a size check."""
     return sized_broadcast(wh.locations.select(F.col("id").alias("_loc_key"),
                                                F.col("name").alias("loc_name")))
 
 
-def _dates(wh: StarSchema) -> DataFrame:
+def date_attributes(wh: StarSchema) -> DataFrame:
+    """Sale date to calendar attributes, broadcast after a size check."""
     return sized_broadcast(wh.dates.select(F.col("trans_date").alias("_date_key"),
                                            "month_name", "qtr", "fy", "is_weekend"))
 
 
-def _products(wh: StarSchema) -> DataFrame:
+def product_names(wh: StarSchema) -> DataFrame:
+    """Product id to name and category, broadcast after a size check."""
     return sized_broadcast(wh.products.select(F.col("id").alias("_prod_key"),
                                               "prod_name", "category"))
 
 
-def _left(facts: DataFrame, dim: DataFrame, fk: str, key: str) -> DataFrame:
+def left_lookup(facts: DataFrame, dim: DataFrame, fk: str, key: str) -> DataFrame:
+    """Left join facts to a lookup on ``fk == key``, dropping the lookup key;
+    facts without a match keep nulls."""
     return facts.join(dim, F.col(fk) == F.col(key), "left").drop(key)
 
 
@@ -50,9 +55,9 @@ def star_join(wh: StarSchema) -> DataFrame:
     """
     facts = wh.facts.select("id", "cust_id", "trans_date", "prod_id", "loc_id",
                             "quantity", "total_spent")
-    joined = _left(facts, _locations(wh), "loc_id", "_loc_key")
-    joined = _left(joined, _dates(wh), "trans_date", "_date_key")
-    joined = _left(joined, _products(wh), "prod_id", "_prod_key")
+    joined = left_lookup(facts, location_names(wh), "loc_id", "_loc_key")
+    joined = left_lookup(joined, date_attributes(wh), "trans_date", "_date_key")
+    joined = left_lookup(joined, product_names(wh), "prod_id", "_prod_key")
     return joined.select("id", "cust_id", "trans_date", "quantity", "total_spent", "loc_name",
                          "month_name", "qtr", "fy", "is_weekend", "prod_name", "category")
 
@@ -60,8 +65,8 @@ def star_join(wh: StarSchema) -> DataFrame:
 def date_product_join(wh: StarSchema) -> DataFrame:
     """Every fact with its date and product only; unmatched facts keep nulls."""
     facts = wh.facts.select("id", "trans_date", "prod_id")
-    joined = _left(facts, _dates(wh), "trans_date", "_date_key")
-    joined = _left(joined, _products(wh), "prod_id", "_prod_key")
+    joined = left_lookup(facts, date_attributes(wh), "trans_date", "_date_key")
+    joined = left_lookup(joined, product_names(wh), "prod_id", "_prod_key")
     return joined.select("id", "trans_date", "month_name", "fy", "qtr", "is_weekend",
                          "prod_name", "category")
 

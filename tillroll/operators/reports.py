@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.operators.baskets import _dates, _left, _locations, date_product_join
+from tillroll.operators.baskets import date_attributes, left_lookup, location_names, date_product_join
 from tillroll.operators.stats import describe_columns
 from tillroll.sources.warehouse import StarSchema
 
@@ -24,14 +24,14 @@ def revenue(col: str = "total_spent") -> F.Column:
 
 
 def _facts_with_dates(wh: StarSchema, cols: list[str]) -> DataFrame:
-    return _left(wh.facts.select(*cols), _dates(wh), "trans_date", "_date_key")
+    return left_lookup(wh.facts.select(*cols), date_attributes(wh), "trans_date", "_date_key")
 
 
 def _basket_rows(wh: StarSchema) -> DataFrame:
     """Facts with the basket key (customer, date, location name) and date attributes."""
     facts = wh.facts.select("cust_id", "trans_date", "loc_id", "total_spent")
-    with_loc = _left(facts, _locations(wh), "loc_id", "_loc_key")
-    return _left(with_loc, _dates(wh), "trans_date", "_date_key")
+    with_loc = left_lookup(facts, location_names(wh), "loc_id", "_loc_key")
+    return left_lookup(with_loc, date_attributes(wh), "trans_date", "_date_key")
 
 
 def sales_by_fy(wh: StarSchema) -> DataFrame:
@@ -65,7 +65,7 @@ def baskets_by_month_customer(wh: StarSchema) -> DataFrame:
 def trading_days_by_quarter(wh: StarSchema) -> DataFrame:
     """Days with a sale per calendar quarter, years pooled."""
     days = wh.facts.select("trans_date").distinct()
-    with_dates = _left(days, _dates(wh), "trans_date", "_date_key")
+    with_dates = left_lookup(days, date_attributes(wh), "trans_date", "_date_key")
     return (with_dates.filter(F.col("qtr").isNotNull()).groupBy("qtr")
             .agg(F.count(F.lit(1)).alias("n_days")))
 
@@ -74,7 +74,7 @@ def customer_totals(wh: StarSchema) -> DataFrame:
     """Revenue and number of dated baskets per customer."""
     facts = wh.facts.select("cust_id", "trans_date", "loc_id", "total_spent") \
         .filter(F.col("cust_id").isNotNull())
-    with_loc = _left(facts, _locations(wh), "loc_id", "_loc_key")
+    with_loc = left_lookup(facts, location_names(wh), "loc_id", "_loc_key")
     baskets = with_loc.groupBy("cust_id", "trans_date", "loc_name").agg(
         F.sum("total_spent").alias("basket_sales"))
     return baskets.groupBy("cust_id").agg(
@@ -137,7 +137,7 @@ def ordered_report(report: DataFrame, keys: list[str]) -> DataFrame:
 def revenue_by_category_fy(wh: StarSchema) -> DataFrame:
     """Revenue, units and sold lines per product category and fiscal year."""
     facts = wh.facts.select("trans_date", "prod_id", "quantity", "total_spent")
-    rows = _left(_facts_with_products(wh, facts), _dates(wh), "trans_date", "_date_key")
+    rows = left_lookup(_facts_with_products(wh, facts), date_attributes(wh), "trans_date", "_date_key")
     return (rows.filter(F.col("category").isNotNull() & F.col("fy").isNotNull())
             .groupBy("category", "fy")
             .agg(revenue().alias("total_sales"),
@@ -146,16 +146,16 @@ def revenue_by_category_fy(wh: StarSchema) -> DataFrame:
 
 
 def _facts_with_products(wh: StarSchema, facts: DataFrame) -> DataFrame:
-    from tillroll.operators.baskets import _products
+    from tillroll.operators.baskets import product_names
 
-    return _left(facts, _products(wh), "prod_id", "_prod_key")
+    return left_lookup(facts, product_names(wh), "prod_id", "_prod_key")
 
 
 def basket_size_distribution(wh: StarSchema) -> DataFrame:
     """Number of customer baskets per basket size (entries, repeats and
     missing products counted)."""
     facts = wh.facts.select("cust_id", "trans_date", "loc_id")
-    rows = _left(facts, _locations(wh), "loc_id", "_loc_key")
+    rows = left_lookup(facts, location_names(wh), "loc_id", "_loc_key")
     sizes = rows.groupBy("cust_id", "trans_date", "loc_name").agg(
         F.count(F.lit(1)).cast("long").alias("n_entries"))
     return sizes.groupBy("n_entries").agg(F.count(F.lit(1)).cast("long").alias("n_baskets"))

@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators import baskets, cleaning, profiling, reports, warehouse
 from tillroll.plans import pipelines
-from tillroll.schema import (DIM_CUSTOMERS, DIM_DATES, DIM_LOCATIONS, DIM_PRODUCTS,
-                             FACT_SALES, LINE_NO, WAREHOUSE_TABLES)
+from tillroll.schema import FACT_SALES, LINE_NO
 from tillroll.session import scratch_path
 from tillroll.sources.raw import read_raw_sales as _read_raw
 from tillroll.sources.warehouse import StarSchema, read_star_schema
