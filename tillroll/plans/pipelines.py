@@ -84,8 +84,8 @@ def build_star(clean: DataFrame, scratch: str) -> tuple[StarSchema, DataFrame]:
     their reject reason, so the dimension, key and fact steps read that copy
     instead of re-running the cleaning shuffles.  While that copy is written
     the bucket bounds for numbering facts are observed, which saves a pass.
-    The small product and location dimensions are staged too, so their ids
-    are computed once.
+    The small product, location and date dimensions are staged too, so their
+    ids are computed once and their size checks read a small file.
     """
     spark = clean.sparkSession
     sketch = Observation("accepted_line_order")
@@ -102,7 +102,7 @@ def build_star(clean: DataFrame, scratch: str) -> tuple[StarSchema, DataFrame]:
     star = StarSchema(
         facts=warehouse.build_facts(accepted, products, locations, bounds=bounds),
         customers=warehouse.dim_customers(accepted),
-        dates=warehouse.dim_dates(accepted),
+        dates=stage(warehouse.dim_dates(accepted), f"{scratch}/dates"),
         products=products,
         locations=locations,
     )
