@@ -9,6 +9,7 @@ from tillroll.functions.calendar import with_calendar
 from tillroll.operators import baskets, cleaning, reports, warehouse
 from tillroll.operators.keys import clean_bounds, default_buckets, order_sketch, stage
 from tillroll.schema import LINE_NO
+from tillroll.session import run_together
 from tillroll.sources.warehouse import StarSchema
 
 
@@ -97,14 +98,17 @@ def build_star(clean: DataFrame, scratch: str) -> tuple[StarSchema, DataFrame]:
     bounds = clean_bounds(sketch.get.get("bounds"))
     accepted = flagged.filter(reason.isNull()).drop(warehouse.REJECT_REASON)
     rejects = flagged.filter(reason.isNotNull()).select(LINE_NO, warehouse.REJECT_REASON)
-    products = stage(warehouse.dim_products(accepted), f"{scratch}/products")
-    locations = stage(warehouse.dim_locations(accepted), f"{scratch}/locations")
+    dims = run_together({
+        "products": lambda: stage(warehouse.dim_products(accepted), f"{scratch}/products"),
+        "locations": lambda: stage(warehouse.dim_locations(accepted), f"{scratch}/locations"),
+        "dates": lambda: stage(warehouse.dim_dates(accepted), f"{scratch}/dates"),
+    })
     star = StarSchema(
-        facts=warehouse.build_facts(accepted, products, locations, bounds=bounds),
+        facts=warehouse.build_facts(accepted, dims["products"], dims["locations"], bounds=bounds),
         customers=warehouse.dim_customers(accepted),
-        dates=stage(warehouse.dim_dates(accepted), f"{scratch}/dates"),
-        products=products,
-        locations=locations,
+        dates=dims["dates"],
+        products=dims["products"],
+        locations=dims["locations"],
     )
     return star, rejects
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
@@ -71,3 +72,18 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused path below the shared checkpoint folder."""
     base = ensure_checkpoint_dir(spark).rstrip("/")
     return f"{base}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def run_together(tasks: dict, max_workers: int = 8) -> dict:
+    """Run independent Spark actions from several driver threads at once.
+
+    Spark schedules jobs submitted from different threads side by side, so
+    small jobs that each use a few tasks fill the cluster together instead
+    of one after another.  ``tasks`` maps names to functions without
+    arguments; returns their results under the same names.
+    """
+    if len(tasks) <= 1:
+        return {name: fn() for name, fn in tasks.items()}
+    with ThreadPoolExecutor(max_workers=min(max_workers, len(tasks))) as pool:
+        futures = {name: pool.submit(fn) for name, fn in tasks.items()}
+        return {name: f.result() for name, f in futures.items()}
