@@ -53,6 +53,14 @@ def test_incremental_load_is_idempotent(spark, scratch):
     # Stored rows were never changed: the original facts are still there.
     original = spark.read.parquet(f"{source}/{FACT_SALES}.parquet")
     assert original.join(read_table(spark, ns, FACT_SALES), "id", "left_anti").count() == 0
+    # After a reset the same file loads again from id 1.
+    loading.reset_warehouse(spark, ns)
+    again = _rows(loading.incremental_load(spark, raw, ns))
+    assert [r[0] for r in again] == list(range(1, len(added) + 1))
+    # Product and location ids are renumbered in the emptied dimensions;
+    # every other fact value is the same, in the same order.
+    other = lambda rows: [(r[1], r[2], r[5], r[6], r[7]) for r in rows]
+    assert other(again) == other(added)
 
 
 def test_key_checks_find_planted_violations(spark):

@@ -56,9 +56,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "profile":
         result = pipelines.save_profile(spark, _raw(spark, args), args.out)
     elif args.command == "build":
-        if args.csv:
-            parser.error("build reads a Parquet export; convert the CSV with 'load' or profile it")
-        result = loading.build_star_schema(spark, args.input, args.namespace)
+        result = loading.build_star_from_rows(spark, _raw(spark, args), args.namespace)
     elif args.command == "load":
         result = loading.load_raw_rows(spark, _raw(spark, args), args.namespace)
     elif args.command == "reset":
