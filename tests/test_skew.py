@@ -24,7 +24,7 @@ def test_dedup_with_a_third_of_rows_on_one_id_and_a_third_null(spark):
     df = spark.createDataFrame(rows, RAW_SCHEMA).repartition(6)
     kept = dedup_first(df, ["transaction_id"], "line_no")
     got = sorted(r.line_no for r in kept.collect())
-    assert got == [1, 3] + [n for n in range(1, 3001) if n % 3 == 2]
+    assert got == sorted([1, 3] + [n for n in range(1, 3001) if n % 3 == 2])
     out = io.StringIO()
     with contextlib.redirect_stdout(out):
         kept.explain()
