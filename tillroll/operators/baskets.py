@@ -125,9 +125,17 @@ def basket_item_pairs(baskets: DataFrame) -> DataFrame:
 
 
 def basket_item_counts(wh: StarSchema) -> DataFrame:
-    """How often each non-null item occurs in each customer basket."""
-    joined = star_join(wh).filter(F.col("prod_name").isNotNull())
-    return (joined.groupBy("cust_id", "trans_date", "loc_name", F.col("prod_name").alias("item"))
+    """How often each non-null item occurs in each customer basket.
+
+    A basket is keyed by customer, date and location name; the calendar
+    attributes depend on the date alone, so the date dimension is not
+    joined here.
+    """
+    facts = wh.facts.select("cust_id", "trans_date", "loc_id", "prod_id")
+    joined = left_lookup(left_lookup(facts, location_names(wh), "loc_id", "_loc_key"),
+                         product_names(wh), "prod_id", "_prod_key")
+    return (joined.filter(F.col("prod_name").isNotNull())
+            .groupBy("cust_id", "trans_date", "loc_name", F.col("prod_name").alias("item"))
             .agg(F.count(F.lit(1)).alias("n")))
 
 
@@ -149,8 +157,10 @@ def weighted_pairs(item_counts: DataFrame, keys: list[str],
     pairs = first.select("_a", F.explode(rest).alias("_b"))
     a_n, b_n = F.col("_a.n"), F.col("_b.n")
     if same_item_weight:
+        # n(n-1) is even, so halving it with a shift is exact.
         weight = F.when(F.col("_a.item") == F.col("_b.item"),
-                        a_n * (a_n - 1) / 2).otherwise(a_n * b_n).cast("long")
+                        F.shiftright((a_n * (a_n - 1)).cast("long"), 1)) \
+            .otherwise((a_n * b_n).cast("long"))
     else:
         weight = F.lit(1).cast("long")
     return pairs.select(F.col("_a.item").alias("item_a"), F.col("_b.item").alias("item_b"),
