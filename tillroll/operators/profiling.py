@@ -51,14 +51,18 @@ def long_form(df: DataFrame, cols: list[str] | None = None, order: str = LINE_NO
 
 
 def profile_cardinality(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
-    """Per column: the exact number of distinct non-null values."""
+    """Per column: the exact number of distinct non-null values.
+
+    One aggregate with a distinct count per column; Spark expands each row
+    once per column and deduplicates (column, value) pairs with map-side
+    combining before counting.
+    """
     cols = cols or RAW_TEXT_COLUMNS
-    cells = long_form(df, cols).filter(F.col("value").isNotNull())
-    distinct = cells.select("column_name", "value").distinct()
-    counted = distinct.groupBy("column_name").agg(F.count(F.lit(1)).alias("n_distinct"))
-    names = df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
-    return names.join(counted, "column_name", "left").select(
-        "column_name", F.coalesce(F.col("n_distinct"), F.lit(0)).cast("long").alias("n_distinct"))
+    counts = df.agg(*[F.count_distinct(F.col(c)).alias(f"_d{i}") for i, c in enumerate(cols)])
+    entries = F.array(*[F.struct(F.lit(c).alias("column_name"),
+                                 F.col(f"_d{i}").cast("long").alias("n_distinct"))
+                        for i, c in enumerate(cols)])
+    return counts.select(F.inline(entries))
 
 
 def approx_profile_cardinality(df: DataFrame, cols: list[str] | None = None,
