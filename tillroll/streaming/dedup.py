@@ -20,6 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillroll.operators.cleaning import dedup_first
 from tillroll.schema import LINE_NO, RAW_SCHEMA
 from tillroll.sources.raw import map_missing_tokens
+from tillroll.streaming.files import batch_limit
 
 BATCH = "batch_id"
 
@@ -33,11 +34,11 @@ def _seen_ids(spark: SparkSession, sink_dir: str, batch_id: int) -> DataFrame:
 
 
 def start_transaction_dedup(spark: SparkSession, source_dir: str, sink_dir: str,
-                            checkpoint_dir: str, files_per_batch: int = 1,
+                            checkpoint_dir: str, files_per_batch: int | None = None,
                             available_now: bool = True) -> StreamingQuery:
     """Start the deduplicating stream from ``source_dir`` into ``sink_dir``."""
     rows = map_missing_tokens(
-        spark.readStream.schema(RAW_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
+        spark.readStream.schema(RAW_SCHEMA).options(**batch_limit(files_per_batch))
         .parquet(source_dir))
 
     def emit(batch: DataFrame, batch_id: int) -> None:

@@ -13,14 +13,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.operators.keys import sized_broadcast
 from tillroll.schema import FACT_SALES, WAREHOUSE_SCHEMAS
+from tillroll.streaming.files import batch_limit
 
 
 def start_revenue_by_fy_month(spark: SparkSession, facts_dir: str, dates: DataFrame,
-                              result_dir: str, checkpoint_dir: str, files_per_batch: int = 1,
+                              result_dir: str, checkpoint_dir: str, files_per_batch: int | None = None,
                               available_now: bool = True) -> StreamingQuery:
     """Start the running revenue query over fact files arriving in ``facts_dir``."""
     facts = (spark.readStream.schema(WAREHOUSE_SCHEMAS[FACT_SALES])
-             .option("maxFilesPerTrigger", files_per_batch).parquet(facts_dir))
+             .options(**batch_limit(files_per_batch)).parquet(facts_dir))
     calendar = sized_broadcast(dates.select(F.col("trans_date").alias("_day"), "fy", "month_name"))
     joined = facts.join(calendar, facts["trans_date"] == calendar["_day"], "left")
     sums = (joined.filter(F.col("fy").isNotNull() & F.col("month_name").isNotNull())
@@ -39,4 +40,3 @@ def start_revenue_by_fy_month(spark: SparkSession, facts_dir: str, dates: DataFr
 
 def current_revenue(spark: SparkSession, result_dir: str) -> DataFrame:
     return spark.read.schema("fy int, month_name string, total_sales double").parquet(result_dir)
-
