@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import tables_dir
+from oracle import compare, duckdb_over
+from tillroll.plans import reference_sql as sql
 from tillroll.operators import warehouse
 from tillroll.plans import jobs, loading
 from tillroll.schema import FACT_SALES, WAREHOUSE_SCHEMAS, WAREHOUSE_TABLES
@@ -43,7 +45,9 @@ def test_incremental_load_is_idempotent(spark, scratch):
         spark.read.parquet(f"{source}/{name}.parquet").write.parquet(table_path(ns, name))
     before = {n: read_table(spark, ns, n).count() for n in WAREHOUSE_TABLES}
     max_fact = read_table(spark, ns, FACT_SALES).agg(F.max("id")).first()[0]
-    added = _rows(loading.incremental_load(spark, raw, ns))
+    appended = loading.incremental_load(spark, raw, ns)
+    assert compare(appended, duckdb_over(source), sql.INCREMENTAL_FACTS) is None
+    added = _rows(appended)
     assert added and added[0][0] == max_fact + 1
     after = {n: read_table(spark, ns, n).count() for n in WAREHOUSE_TABLES}
     assert after[FACT_SALES] == before[FACT_SALES] + len(added)

@@ -69,6 +69,7 @@ CASES = {
     "revenue_by_category_fy": sql.REVENUE_BY_CATEGORY_FY,
     "basket_size_distribution": sql.BASKET_SIZE_DISTRIBUTION,
     "quarantine_summary": sql.QUARANTINE_SUMMARY,
+    "sales_reports": sql.REPORT_MANIFEST,
 }
 
 # The odd tables carry nulls, repeated rows and repeated keys.

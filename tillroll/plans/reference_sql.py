@@ -429,3 +429,66 @@ QUARANTINE_SUMMARY = (f"WITH {_CLEAN_CHAIN}, {_REASONED} "
                       "SELECT reason, strftime(transaction_date, '%Y-%m') AS sale_month, "
                       "CAST(count(*) AS BIGINT) AS n_rows FROM reasoned WHERE reason IS NOT NULL "
                       "GROUP BY reason, sale_month")
+
+# Loads into the stored star schema.
+
+INCREMENTAL_FACTS = f"""WITH {_CLEAN_CHAIN},
+{_REASONED},
+new_products AS (
+  SELECT item, category, min(line_no) AS first_line FROM accepted a
+  WHERE NOT EXISTS (SELECT 1 FROM wh_products p
+                    WHERE p.prod_name = a.item AND p.category IS NOT DISTINCT FROM a.category)
+  GROUP BY item, category
+),
+all_products AS (
+  SELECT id, prod_name FROM wh_products
+  UNION ALL
+  SELECT CAST((SELECT coalesce(max(id), 0) FROM wh_products)
+              + row_number() OVER (ORDER BY first_line) AS INTEGER), item
+  FROM new_products
+),
+new_locations AS (
+  SELECT location, min(line_no) AS first_line FROM accepted a
+  WHERE NOT EXISTS (SELECT 1 FROM wh_locations l WHERE l.name = a.location)
+  GROUP BY location
+),
+all_locations AS (
+  SELECT id, name FROM wh_locations
+  UNION ALL
+  SELECT CAST((SELECT coalesce(max(id), 0) FROM wh_locations)
+              + row_number() OVER (ORDER BY first_line) AS INTEGER), location
+  FROM new_locations
+),
+product_lookup AS (SELECT prod_name, max(id) AS prod_id FROM all_products GROUP BY prod_name),
+location_lookup AS (SELECT name, max(id) AS loc_id FROM all_locations GROUP BY name)
+SELECT CAST((SELECT coalesce(max(id), 0) FROM wh_fact_sales)
+            + row_number() OVER (ORDER BY a.line_no) AS BIGINT) AS id,
+       a.customer_id AS cust_id, a.transaction_date AS trans_date, p.prod_id, l.loc_id,
+       CAST(trunc(a.quantity) AS INTEGER) AS quantity,
+       CAST(a.price_per_unit AS DECIMAL(28,10)) AS price_per_unit,
+       CAST(a.total_spent AS DECIMAL(28,10)) AS total_spent
+FROM accepted a
+LEFT JOIN product_lookup p ON a.item = p.prod_name
+LEFT JOIN location_lookup l ON a.location = l.name"""
+
+WAREHOUSE_RESET_COUNTS = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, CAST(count(*) AS BIGINT) AS rows_before, CAST(0 AS BIGINT) AS rows_after "
+    f"FROM {t}"
+    for t in ["wh_fact_sales", "wh_customers", "wh_dates", "wh_products", "wh_locations"])
+
+
+def _count_of(title: str, statement: str) -> str:
+    return f"SELECT '{title}' AS title, CAST(count(*) AS BIGINT) AS n_rows FROM ({statement})"
+
+
+REPORT_MANIFEST = " UNION ALL ".join([
+    _count_of("Top Pairings", TOP_PAIRS),
+    f"SELECT 'Item Count by Month' AS title, CAST(count(*) AS BIGINT) AS n_rows "
+    f"FROM ({MONTHLY_TOP_ITEM}) t JOIN ({MONTHLY_ITEM_LISTS}) l USING (month_name)",
+    _count_of("Products by Locations and Quarter", BASKETS_BY_LOCATION_QUARTER),
+    _count_of("Sales by FY and Month", SALES_BY_FY_MONTH),
+    _count_of("Sales by Fiscal Year", SALES_BY_FY),
+    _count_of("Sales by Customer and Month", BASKETS_BY_MONTH_CUSTOMER),
+    _count_of("Sales by Quarter", TRADING_DAYS_BY_QUARTER),
+    _count_of("Top Customers", TOP_CUSTOMERS),
+])
