@@ -156,15 +156,18 @@ def save_sales_reports(spark, wh: StarSchema, out_dir: str) -> DataFrame:
 
 def save_profile(spark, raw: DataFrame, out_dir: str, run_at: str | None = None) -> DataFrame:
     """Profile raw rows and save the first rows, the value lists and the column
-    profile, all stamped with one run time; returns the column profile."""
+    profile, all stamped with one run time; returns the saved column profile."""
     import datetime
 
     from tillroll.operators import profiling
     from tillroll.sources.export import save_titled
 
+    from tillroll.sources.export import folder_name
+
     profile = profiling.profile_sections(raw)
     stamp = run_at or datetime.datetime.now(datetime.timezone.utc).strftime("%Y-%m-%d %H:%M:%S")
     save_titled(spark, {"head_rows": profiling.head_rows(raw, 5),
                         "profile_values": profiling.profile_values(raw),
                         "profile": profile}, out_dir, stamp)
-    return profile
+    saved = f"{out_dir.rstrip('/')}/{folder_name('profile')}.parquet"
+    return spark.read.schema(profile.schema).parquet(saved)
