@@ -107,3 +107,35 @@ def test_recommendations_skip_bought_items(spark):
     assert recs.join(owned, ["cust_id", "item"]).count() == 0
     assert recs.groupBy("cust_id").count().agg(F.max("count")).first()[0] <= 5
     assert recs.count() > 0
+
+
+def test_recommendations_match_brute_force_scores(spark):
+    star = _star(spark, BASKETS)
+    presence = [(r.cust_id, r.trans_date, r.loc_name, r.item)
+                for r in mining.basket_presence(star).collect()]
+    by_basket = {}
+    for cust, day, loc, item in presence:
+        by_basket.setdefault((cust, day, loc), set()).add(item)
+    together, item_n = Counter(), Counter()
+    for items in by_basket.values():
+        item_n.update(items)
+        for a, b in itertools.permutations(sorted(items), 2):
+            together[(a, b)] += 1
+    owned = {}
+    for (cust, _day, _loc), items in by_basket.items():
+        owned.setdefault(cust, set()).update(items)
+    want = {}
+    for cust, items in owned.items():
+        scores = Counter()
+        for i in items:
+            for (a, b), n in together.items():
+                if a == i and b not in items:
+                    scores[b] += n / math.sqrt(item_n[a] * item_n[b])
+        ranked = sorted(scores.items(), key=lambda kv: (-kv[1], kv[0]))[:2]
+        for rank, (item, score) in enumerate(ranked, 1):
+            want[(cust, rank)] = (item, score)
+    got = {(r.cust_id, r.rank): (r.item, r.score)
+           for r in mining.item_recommendations(star, k=2).collect()}
+    assert set(got) == set(want)
+    for key, (item, score) in want.items():
+        assert got[key][0] == item and math.isclose(got[key][1], score)

@@ -44,3 +44,28 @@ def test_stream_revenue_matches_batch(spark, scratch):
     got = sorted(tuple(r) for r in revenue.current_revenue(spark, result).collect())
     want = sorted(tuple(r) for r in reports.sales_by_fy_month(star).collect())
     assert got == want
+
+
+def test_file_loader_equals_loading_the_parts_in_order(spark, scratch):
+    from tillroll.plans.loading import load_raw_rows
+    from tillroll.schema import WAREHOUSE_TABLES
+    from tillroll.sources.raw import map_missing_tokens
+    from tillroll.sources.warehouse import read_table, table_path
+    from tillroll.streaming import loader
+
+    source = tables_dir("sf0.001")
+    raw = spark.read.parquet(f"{source}/shop_transactions.parquet")
+    parts = [raw.filter("line_no <= 1800"), raw.filter("line_no > 1800")]
+    streamed, batched = f"{scratch}/streamed", f"{scratch}/batched"
+    for ns in (streamed, batched):
+        for name in WAREHOUSE_TABLES:
+            spark.read.parquet(f"{source}/{name}.parquet").write.parquet(table_path(ns, name))
+    src, ckpt = f"{scratch}/in", f"{scratch}/ckpt"
+    for i, part in enumerate(parts):
+        part.write.parquet(f"{src}/part_{i}")
+        loader.start_file_loader(spark, f"{src}/*", streamed, ckpt).awaitTermination()
+        load_raw_rows(spark, map_missing_tokens(part), batched)
+    for name in WAREHOUSE_TABLES:
+        got = sorted(tuple(r) for r in read_table(spark, streamed, name).collect())
+        want = sorted(tuple(r) for r in read_table(spark, batched, name).collect())
+        assert got == want, name
