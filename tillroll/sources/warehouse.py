@@ -9,9 +9,9 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.session import path_exists
 from tillroll.schema import (DIM_CUSTOMERS, DIM_DATES, DIM_LOCATIONS, DIM_PRODUCTS,
                              FACT_SALES, PRIMARY_KEYS, WAREHOUSE_SCHEMAS)
 
@@ -21,12 +21,8 @@ def table_path(namespace: str, name: str) -> str:
 
 
 def table_exists(spark: SparkSession, namespace: str, name: str) -> bool:
-    """Whether the table has been written (its folder or file can be listed)."""
-    try:
-        spark.read.schema(WAREHOUSE_SCHEMAS[name]).parquet(table_path(namespace, name)).inputFiles()
-    except AnalysisException:
-        return False
-    return True
+    """Whether the table has been written."""
+    return path_exists(spark, table_path(namespace, name))
 
 
 def read_table(spark: SparkSession, namespace: str, name: str) -> DataFrame:

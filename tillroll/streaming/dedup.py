@@ -11,7 +11,6 @@ twice and none is lost.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.operators.cleaning import dedup_first
 from tillroll.schema import LINE_NO, RAW_SCHEMA
+from tillroll.session import path_exists
 from tillroll.sources.raw import map_missing_tokens
 from tillroll.streaming.files import batch_limit
 
@@ -26,10 +26,10 @@ BATCH = "batch_id"
 
 
 def _seen_ids(spark: SparkSession, sink_dir: str, batch_id: int) -> DataFrame:
-    try:
-        seen = spark.read.parquet(f"{sink_dir}/seen_ids")
-    except AnalysisException:
+    path = f"{sink_dir}/seen_ids"
+    if not path_exists(spark, path):
         return spark.createDataFrame([], "transaction_id string")
+    seen = spark.read.schema(f"transaction_id string, {BATCH} long").parquet(path)
     return seen.filter(F.col(BATCH) < batch_id).select("transaction_id")
 
 
