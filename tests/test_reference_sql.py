@@ -70,6 +70,7 @@ CASES = {
     "basket_size_distribution": sql.BASKET_SIZE_DISTRIBUTION,
     "quarantine_summary": sql.QUARANTINE_SUMMARY,
     "sales_reports": sql.REPORT_MANIFEST,
+    "association_rules": sql.ASSOCIATION_RULES,
 }
 
 # The odd tables carry nulls, repeated rows and repeated keys.

@@ -492,3 +492,33 @@ REPORT_MANIFEST = " UNION ALL ".join([
     _count_of("Sales by Quarter", TRADING_DAYS_BY_QUARTER),
     _count_of("Top Customers", TOP_CUSTOMERS),
 ])
+
+ASSOCIATION_RULES = """WITH presence AS (
+  SELECT DISTINCT f.cust_id, f.trans_date, l.name AS loc_name, p.prod_name AS item
+  FROM wh_fact_sales f
+  LEFT JOIN wh_locations l ON f.loc_id = l.id
+  LEFT JOIN wh_products p ON f.prod_id = p.id
+  WHERE p.prod_name IS NOT NULL
+),
+basket_count AS (
+  SELECT count(*) AS n FROM (
+    SELECT DISTINCT f.cust_id, f.trans_date, l.name
+    FROM wh_fact_sales f LEFT JOIN wh_locations l ON f.loc_id = l.id)
+),
+item_baskets AS (SELECT item, count(*) AS n_item FROM presence GROUP BY item),
+together AS (
+  SELECT a.item AS antecedent, b.item AS consequent, count(*) AS n_both
+  FROM presence a JOIN presence b
+    ON a.cust_id IS NOT DISTINCT FROM b.cust_id AND a.trans_date IS NOT DISTINCT FROM b.trans_date
+   AND a.loc_name IS NOT DISTINCT FROM b.loc_name AND a.item <> b.item
+  GROUP BY a.item, b.item
+  HAVING count(*) >= 3
+)
+SELECT t.antecedent, t.consequent, CAST(t.n_both AS BIGINT) AS n_both,
+       t.n_both / c.n AS support,
+       t.n_both / ia.n_item AS confidence,
+       (t.n_both / ia.n_item) / (ic.n_item / c.n) AS lift
+FROM together t
+JOIN item_baskets ia ON ia.item = t.antecedent
+JOIN item_baskets ic ON ic.item = t.consequent
+CROSS JOIN basket_count c"""
