@@ -84,28 +84,54 @@ def _sorted_entries() -> F.Column:
     return F.array_sort(F.collect_list(F.struct("id", "prod_name", "category"))).alias("_entries")
 
 
+def _basket_facts(wh: StarSchema, with_products: bool) -> DataFrame:
+    """Facts with their location name (and product name and category)."""
+    facts = wh.facts.select("id", "cust_id", "trans_date", "loc_id", "prod_id", "quantity",
+                            "total_spent")
+    rows = left_lookup(facts, location_names(wh), "loc_id", "_loc_key")
+    if with_products:
+        rows = left_lookup(rows, product_names(wh), "prod_id", "_prod_key")
+    return rows
+
+
 def customer_baskets(wh: StarSchema) -> DataFrame:
-    """One row per customer, date and location with the basket's items and totals."""
-    grouped = star_join(wh).groupBy(*BASKET_KEYS).agg(
+    """One row per customer, date and location with the basket's items and totals.
+
+    Facts are grouped by customer, date and location name only; month,
+    quarter, fiscal year and weekend depend on the date alone (dates are
+    unique in the calendar), so they are looked up after the aggregate, on
+    one row per basket, and the shuffle carries three key columns, not seven.
+    """
+    grouped = _basket_facts(wh, True).groupBy("cust_id", "trans_date", "loc_name").agg(
         _sorted_entries(),
         F.sum("quantity").cast("long").alias("total_quantity"),
         F.sum("total_spent").alias("total_sales"),
     )
-    return grouped.select(*BASKET_KEYS, *_aligned_arrays(), "total_quantity", "total_sales")
+    with_dates = left_lookup(grouped, date_attributes(wh), "trans_date", "_date_key")
+    return with_dates.select(*BASKET_KEYS, *_aligned_arrays(), "total_quantity", "total_sales")
 
 
 def basket_totals(wh: StarSchema) -> DataFrame:
     """Customer baskets without item arrays: keys, total quantity and revenue."""
-    return star_join(wh).groupBy(*BASKET_KEYS).agg(
+    grouped = _basket_facts(wh, False).groupBy("cust_id", "trans_date", "loc_name").agg(
         F.sum("quantity").cast("long").alias("total_quantity"),
         F.sum("total_spent").alias("total_sales"),
     )
+    with_dates = left_lookup(grouped, date_attributes(wh), "trans_date", "_date_key")
+    return with_dates.select(*BASKET_KEYS, "total_quantity", "total_sales")
 
 
 def daily_baskets(wh: StarSchema) -> DataFrame:
-    """One row per sale date with the day's item and category lists."""
-    grouped = date_product_join(wh).groupBy(*DAY_KEYS).agg(_sorted_entries())
-    return grouped.select(*DAY_KEYS, *_aligned_arrays())
+    """One row per sale date with the day's item and category lists.
+
+    Grouped by the date alone; the calendar attributes are looked up after
+    the aggregate.
+    """
+    facts = wh.facts.select("id", "trans_date", "prod_id")
+    rows = left_lookup(facts, product_names(wh), "prod_id", "_prod_key")
+    grouped = rows.groupBy("trans_date").agg(_sorted_entries())
+    with_dates = left_lookup(grouped, date_attributes(wh), "trans_date", "_date_key")
+    return with_dates.select(*DAY_KEYS, *_aligned_arrays())
 
 
 def multi_item_baskets(baskets: DataFrame, min_size: int = 2) -> DataFrame:
