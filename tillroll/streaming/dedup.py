@@ -3,10 +3,12 @@
 Files of the raw export arrive in a folder in line order.  Each micro-batch
 keeps its first row per id (the row with the smallest line_no, chosen with a
 map-side-combined aggregate), drops ids that earlier batches already
-emitted, and writes the emitted rows and their ids under the batch's own
-partition.  A batch that is replayed after a stop has the same id and the
-same input, so it overwrites exactly its own output: no row is emitted
-twice and none is lost.
+emitted (looked up by scanning the stored ids against the batch's
+broadcast ids, so the growing id store is never shuffled), and writes the
+emitted rows and their ids under the batch's own partition.  A batch that
+is replayed after a stop has the same id and the same input, so it
+overwrites exactly its own output: no row is emitted twice and none is
+lost.
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.operators.cleaning import dedup_first
+from tillroll.operators.keys import BROADCAST_MAX_ROWS
 from tillroll.schema import LINE_NO, RAW_SCHEMA
 from tillroll.session import path_exists
 from tillroll.sources.raw import map_missing_tokens
@@ -33,6 +36,30 @@ def _seen_ids(spark: SparkSession, sink_dir: str, batch_id: int) -> DataFrame:
     return seen.filter(F.col(BATCH) < batch_id).select("transaction_id")
 
 
+def _already_seen(spark: SparkSession, sink_dir: str, batch_id: int,
+                  firsts: DataFrame) -> DataFrame:
+    """The batch's ids that earlier batches emitted, as column ``_seen``.
+
+    A batch's distinct ids are counted first: up to ``BROADCAST_MAX_ROWS`` they
+    are broadcast and the stored ids are scanned once against them (a semi
+    join with no shuffle of the stored ids, which grow with the stream);
+    a larger batch falls back to a shuffle join.
+    """
+    ids = firsts.select(F.col("transaction_id").alias("_id"))
+    seen = _seen_ids(spark, sink_dir, batch_id)
+    if ids.count() <= BROADCAST_MAX_ROWS:
+        ids = F.broadcast(ids)
+    hits = seen.join(ids, seen["transaction_id"].eqNullSafe(ids["_id"]), "left_semi")
+    return hits.select(F.col("transaction_id").alias("_seen")).distinct()
+
+
+def stage_batch(df: DataFrame, path: str) -> DataFrame:
+    """Write a batch's intermediate rows under ``path`` (replacing a replayed
+    batch's copy) and read them back, so they are computed once."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def start_transaction_dedup(spark: SparkSession, source_dir: str, sink_dir: str,
                             checkpoint_dir: str, files_per_batch: int | None = None,
                             available_now: bool = True) -> StreamingQuery:
@@ -43,9 +70,10 @@ def start_transaction_dedup(spark: SparkSession, source_dir: str, sink_dir: str,
 
     def emit(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        firsts = dedup_first(batch, ["transaction_id"], LINE_NO)
-        seen = _seen_ids(session, sink_dir, batch_id).withColumnRenamed("transaction_id", "_seen")
-        fresh = firsts.join(seen, firsts["transaction_id"].eqNullSafe(seen["_seen"]), "left_anti")
+        firsts = stage_batch(dedup_first(batch, ["transaction_id"], LINE_NO),
+                             f"{sink_dir}/work/{BATCH}={batch_id}")
+        fresh = firsts.join(_already_seen(session, sink_dir, batch_id, firsts),
+                            firsts["transaction_id"].eqNullSafe(F.col("_seen")), "left_anti")
         out = f"{sink_dir}/rows/{BATCH}={batch_id}"
         fresh.write.mode("overwrite").parquet(out)
         session.read.parquet(out).select("transaction_id").distinct() \
