@@ -54,3 +54,14 @@ def test_create_star_schema_makes_empty_typed_tables(spark, scratch):
     for name in WAREHOUSE_TABLES:
         table = read_table(spark, f"{scratch}/wh", name)
         assert table.schema == WAREHOUSE_SCHEMAS[name] and table.count() == 0
+
+
+def test_profile_table_sections(spark):
+    from tillroll.operators.profiling import profile_table
+    from tillroll.schema import RAW_SCHEMA
+
+    rows = [(i, f"T{i}") + (None,) * 10 for i in range(1, 8)]
+    sections = profile_table(spark.createDataFrame(rows, RAW_SCHEMA))
+    assert set(sections) == {"head_rows", "columns", "cardinality", "values", "null_rows"}
+    assert sections["head_rows"].count() == 5
+    assert sections["null_rows"].filter("column_name = 'transaction_id'").first().n_rows == 7

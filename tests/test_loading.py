@@ -82,3 +82,12 @@ def test_key_checks_find_planted_violations(spark):
     fk = {(r.fact_id, r.relation, r.key_value)
           for r in warehouse.foreign_key_violations(facts, tables).collect()}
     assert fk == {(2, "customer", "zz"), (2, "product", "9")}
+
+
+def test_strict_build_writes_nothing_when_rows_are_rejected(spark, scratch):
+    raw = f"{tables_dir('sf0.001')}/shop_transactions.parquet"
+    ns = f"{scratch}/wh"
+    with pytest.raises(loading.LoadError):
+        loading.build_star_schema(spark, raw, ns, on_reject="fail")
+    for name in WAREHOUSE_TABLES:
+        assert read_table(spark, ns, name).count() == 0

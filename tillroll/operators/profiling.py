@@ -102,3 +102,16 @@ def profile_sections(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
         parts.append(prof.select(F.lit(section).alias("section"), "position", "column_name",
                                  "data_type", "n_rows", "n_non_null", "n_distinct"))
     return parts[0].unionByName(parts[1])
+
+
+def profile_table(df: DataFrame, cols: list[str] | None = None, order: str = LINE_NO,
+                  n_head: int = 5) -> dict[str, DataFrame]:
+    """Every profile of one table, by section name, as lazy DataFrames."""
+    cols = cols or RAW_TEXT_COLUMNS
+    return {
+        "head_rows": head_rows(df, n_head, order),
+        "columns": profile_columns(df, cols),
+        "cardinality": profile_cardinality(df, cols),
+        "values": profile_values(df, cols, order),
+        "null_rows": profile_null_rows(df, cols),
+    }
