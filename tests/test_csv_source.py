@@ -28,10 +28,25 @@ def test_line_numbers_follow_the_file_across_splits(spark, tmp_path):
     spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
     try:
         assert spark.read.text(path).rdd.getNumPartitions() > 4
-        got = {r.line_no: r for r in read_raw_sales_csv(spark, path).collect()}
+        got = {r.line_no: r for r in read_raw_sales_csv(spark, path, multi_line=False).collect()}
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
     assert sorted(got) == list(range(1, len(lines) + 1))
     for n, row in enumerate(lines, 1):
         expected = [None if v in ("NA", "") else v for v in row]
         assert [got[n][c] for c in RAW_TEXT_COLUMNS] == expected
+
+
+def test_quoted_line_breaks_stay_inside_values(spark, tmp_path):
+    path = os.path.join(tmp_path, "export.csv")
+    rows = [["T1", "C1", "Bakery", "A", "1", "1", "1", "Cash", "ONLINE \n", "2023-01-05", "True"],
+            ["T2", "C1", "Bakery", "B", "2", "1", "2", "Cash", "\tIN-STORE", "2023-01-05", ""],
+            ["T3", "C2", "Dairy", "C", "3", "1", "3", "Card", "Online", "2023-01-06", "False"]]
+    with open(path, "w", newline="", encoding="utf-8") as f:
+        writer = csv.writer(f)
+        writer.writerow(list(CSV_HEADERS))
+        writer.writerows(rows)
+    got = read_raw_sales_csv(spark, path).orderBy("line_no").collect()
+    assert [r.line_no for r in got] == [1, 2, 3]
+    assert [r.location for r in got] == ["ONLINE \n", "\tIN-STORE", "Online"]
+    assert got[1].discount_applied is None

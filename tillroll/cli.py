@@ -2,6 +2,7 @@
 
     profile  --input RAW --out DIR         profile a raw export
     build    --input RAW --namespace NS    clean a raw export and write the star schema
+                                           (--strict: refuse rows that cannot be loaded)
     load     --input RAW --namespace NS    add a raw export to an existing star schema
     reset    --namespace NS                empty the five tables, keeping their schemas
     reports  --namespace NS --out DIR      save the eight basket and sales reports
@@ -49,6 +50,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--csv", action="store_true", help="the input is a headed CSV file")
     parser.add_argument("--namespace", help="folder of the star-schema tables")
     parser.add_argument("--out", help="output folder")
+    parser.add_argument("--strict", action="store_true",
+                        help="build: stop before writing when any row would be rejected")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"tillroll-{args.command}").getOrCreate()
@@ -56,7 +59,8 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "profile":
         result = pipelines.save_profile(spark, _raw(spark, args), args.out)
     elif args.command == "build":
-        result = loading.build_star_from_rows(spark, _raw(spark, args), args.namespace)
+        result = loading.build_star_from_rows(spark, _raw(spark, args), args.namespace,
+                                              "fail" if args.strict else "quarantine")
     elif args.command == "load":
         result = loading.load_raw_rows(spark, _raw(spark, args), args.namespace)
     elif args.command == "reset":

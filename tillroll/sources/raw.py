@@ -58,18 +58,23 @@ def read_raw_sales(spark: SparkSession, path: str, na_tokens: list[str] = NA_TOK
 
 
 def read_raw_sales_csv(spark: SparkSession, path: str, na_tokens: list[str] = NA_TOKENS,
-                       headers: dict[str, str] = CSV_HEADERS) -> DataFrame:
-    """Read a headed CSV export as text and number its lines in file order.
+                       headers: dict[str, str] = CSV_HEADERS, multi_line: bool = True) -> DataFrame:
+    """Read a headed CSV export as text and number its records in file order.
 
-    A line's number is the number of lines before it in the input, counted
-    without collecting anything: each file split gets its row count, the
-    splits are ordered by (file, byte offset), and a running sum over that
-    small per-split table gives every split its first line number.
+    A record's number is the number of records before it in the input,
+    counted without collecting anything: each file split gets its row count,
+    the splits are ordered by (file, byte offset), and a running sum over
+    that small per-split table gives every split its first number.
+
+    Values may hold quoted line breaks (padded text does), so records are
+    parsed across lines by default; each file is then read whole by one
+    task.  ``multi_line=False`` lets Spark split large files, for exports
+    known to have no line breaks inside values.
     """
     text_schema = T.StructType([T.StructField(h, T.StringType(), True) for h in headers])
     scan = (spark.read.schema(text_schema)
             .option("header", "true")
-            .option("multiLine", "false")
+            .option("multiLine", "true" if multi_line else "false")
             .option("mode", "PERMISSIVE")
             .csv(path))
     rows = scan.select(
