@@ -43,12 +43,16 @@ def _bucket_bounds(df: DataFrame, order: str, n_buckets: int) -> list[float]:
     return sorted(set(float(b) for b in bounds))
 
 
-def order_sketch(order, n_buckets: int, accuracy: int = 10_000) -> F.Column:
+def order_sketch(order, n_buckets: int, accuracy: int | None = None) -> F.Column:
     """An aggregate giving bucket bounds for ``order``, to collect with
     ``DataFrame.observe`` while another action (such as a staging write) reads
-    the rows anyway; pass the result as ``bounds`` to ``sequence_numbers``."""
+    the rows anyway; pass the result as ``bounds`` to ``sequence_numbers``.
+
+    The rank error of the sketch is 1/``accuracy``; by default it is a
+    quarter of a bucket, so buckets stay within about half a bucket of even.
+    """
     probs = [i / n_buckets for i in range(1, n_buckets)]
-    return F.percentile_approx(order, probs, accuracy)
+    return F.percentile_approx(order, probs, accuracy or max(10_000, 4 * n_buckets))
 
 
 def clean_bounds(values) -> list[float]:
