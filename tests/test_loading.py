@@ -91,3 +91,15 @@ def test_strict_build_writes_nothing_when_rows_are_rejected(spark, scratch):
         loading.build_star_schema(spark, raw, ns, on_reject="fail")
     for name in WAREHOUSE_TABLES:
         assert read_table(spark, ns, name).count() == 0
+
+
+def test_build_then_incremental_load_numbers_after_the_build(spark, scratch):
+    source = tables_dir("sf0.001")
+    raw = f"{source}/shop_transactions.parquet"
+    ns = f"{scratch}/wh"
+    built = loading.build_star_schema(spark, raw, ns).count()
+    part = f"{scratch}/part.parquet"
+    spark.read.parquet(raw).filter("line_no <= 500").write.parquet(part)
+    added = _rows(loading.incremental_load(spark, part, ns))
+    assert added[0][0] == built + 1
+    assert read_table(spark, ns, FACT_SALES).count() == built + len(added)
