@@ -7,6 +7,7 @@ shared by all executors, so staged data survives the loss of an executor.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 from concurrent.futures import ThreadPoolExecutor
@@ -95,3 +96,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(jvm_path))
+
+
+def files_fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """A key for a set of input files from their paths, sizes and modification
+    times, read from file-system metadata (no data is read)."""
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    digest = hashlib.sha256()
+    for path in sorted(paths):
+        jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        status = jvm_path.getFileSystem(conf).getFileStatus(jvm_path)
+        digest.update(f"{path}|{status.getLen()}|{status.getModificationTime()}\n".encode())
+    return digest.hexdigest()[:32]
