@@ -62,7 +62,14 @@ def test_empty_export_gives_empty_results(spark, scratch):
     assert star.facts.count() == 0 and rejects.count() == 0
     assert reports.customer_totals(star).count() == 0
     assert baskets.pair_counts(star).count() == 0
+    assert baskets.top_pairs(baskets.pair_counts(star), 3, f"{scratch}/ranked").count() == 0
     assert cleaning.count_invalid_totals(clean).first().n_invalid == 0
+    from tillroll.operators import profiling
+
+    columns = profiling.profile_columns(raw).collect()
+    assert len(columns) == 11 and all(r.n_rows == 0 and r.n_non_null == 0 for r in columns)
+    assert all(r.n_distinct == 0 for r in profiling.profile_cardinality(raw).collect())
+    assert reports.profile_describe(baskets.basket_totals(star)).filter("n = 0").count() == 4
 
 
 def test_all_null_column_is_profiled(spark):
