@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import text
 
-# Letters whose lower case is the same in Python and Java (no context rules).
-LETTERS = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZéèÉÈçÇüÜßöÖ0123456789-_"
+# Letters whose case maps one to one and alike in Python and Java (no context
+# rules, no expansion such as the sharp s, whose upper case is two letters).
+LETTERS = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZéèÉÈçÇüÜöÖ0123456789-_"
 WHITESPACE = text.WHITESPACE_CHARS
 words = st.text(alphabet=LETTERS + " ", min_size=0, max_size=12)
 pads = st.text(alphabet=WHITESPACE, min_size=0, max_size=3)
