@@ -65,3 +65,22 @@ def test_profile_table_sections(spark):
     assert set(sections) == {"head_rows", "columns", "cardinality", "values", "null_rows"}
     assert sections["head_rows"].count() == 5
     assert sections["null_rows"].filter("column_name = 'transaction_id'").first().n_rows == 7
+
+
+def test_date_keys_and_ordered_outputs(spark):
+    from tillroll.operators.baskets import ordered_baskets
+    from tillroll.operators.reports import ordered_report
+
+    df = spark.createDataFrame(
+        [("c2", datetime.datetime(2024, 3, 1, 17, 5), None), ("c1", None, "online"),
+         ("c1", datetime.datetime(2024, 1, 9, 8, 0), "in-store"), (None, None, None)],
+        "cust_id string, ts timestamp, loc_name string")
+    keyed = df.select("cust_id", calendar.date_key(F.col("ts")).alias("trans_date"),
+                      calendar.date_key_text(F.col("ts")).alias("text"), "loc_name")
+    rows = ordered_baskets(keyed, ["cust_id", "trans_date", "loc_name"]).collect()
+    assert [(r.cust_id, r.trans_date, r.text) for r in rows] == [
+        ("c1", datetime.date(2024, 1, 9), "09-01-2024"), ("c1", None, None),
+        ("c2", datetime.date(2024, 3, 1), "01-03-2024"), (None, None, None)]
+    report = spark.createDataFrame([(2, "b"), (1, "z"), (1, "a")], "qtr int, k string")
+    assert [tuple(r) for r in ordered_report(report, ["qtr", "k"]).collect()] == [
+        (1, "a"), (1, "z"), (2, "b")]
