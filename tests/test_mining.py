@@ -139,3 +139,15 @@ def test_recommendations_match_brute_force_scores(spark):
     assert set(got) == set(want)
     for key, (item, score) in want.items():
         assert got[key][0] == item and math.isclose(got[key][1], score)
+
+
+def test_estimated_distinct_counts_stay_within_five_percent(spark):
+    from tillroll.plans import jobs
+
+    folder = tables_dir("sf0.01")
+    exact = {r.column_name: r.n_distinct for r in jobs.profile_cardinality(spark, folder).collect()}
+    approx = {r.column_name: r.n_distinct
+              for r in jobs.approx_profile_cardinality(spark, folder).collect()}
+    assert set(approx) == set(exact)
+    for column, n in exact.items():
+        assert abs(approx[column] - n) <= 0.05 * n, column
