@@ -1,8 +1,9 @@
 """Star joins, baskets and item-pair counting.
 
 A customer basket is a customer's purchases on one day at one location.
-Reports that only need totals or counts use ``basket_totals``, which never
-builds item arrays; the array-valued baskets are built only when asked for.
+Reports that only need totals or counts never build item arrays (see
+``basket_totals`` and ``reports``); the array-valued baskets are built only
+when asked for.
 
 Pair counting avoids the quadratic expansion of rows: each basket is first
 reduced to its distinct items with their counts (an aggregate combined on
