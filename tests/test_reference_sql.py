@@ -71,6 +71,7 @@ CASES = {
     "quarantine_summary": sql.QUARANTINE_SUMMARY,
     "sales_reports": sql.REPORT_MANIFEST,
     "association_rules": sql.ASSOCIATION_RULES,
+    "monthly_item_entries": sql.MONTHLY_ITEM_ENTRIES,
 }
 
 # The odd tables carry nulls, repeated rows and repeated keys.

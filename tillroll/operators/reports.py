@@ -159,3 +159,15 @@ def basket_size_distribution(wh: StarSchema) -> DataFrame:
     sizes = rows.groupBy("cust_id", "trans_date", "loc_name").agg(
         F.count(F.lit(1)).cast("long").alias("n_entries"))
     return sizes.groupBy("n_entries").agg(F.count(F.lit(1)).cast("long").alias("n_baskets"))
+
+
+def monthly_item_entries(wh: StarSchema) -> DataFrame:
+    """The long form of ``monthly_item_lists``: one row per month name, sale
+    day and entry, with the fact id giving the entry's place in its day.
+
+    Holds the same content as the per-month arrays in rows of fixed size, so
+    it can be written, filtered and joined at any data size.
+    """
+    rows = date_product_join(wh).filter(F.col("month_name").isNotNull())
+    return rows.select("month_name", "trans_date", F.col("id").alias("fact_id"),
+                       F.col("prod_name").alias("item"))

@@ -438,3 +438,8 @@ def basket_size_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rejected raw rows per reason and sale month."""
     return warehouse.quarantine_summary(_clean(spark, tables_dir))
+
+
+def monthly_item_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly item lists in long form: month, day, fact id, item."""
+    return reports.monthly_item_entries(_star(spark, tables_dir))

@@ -522,3 +522,6 @@ FROM together t
 JOIN item_baskets ia ON ia.item = t.antecedent
 JOIN item_baskets ic ON ic.item = t.consequent
 CROSS JOIN basket_count c"""
+
+MONTHLY_ITEM_ENTRIES = (f"WITH {_DATE_PRODUCT_JOIN} SELECT month_name, trans_date, id AS fact_id, "
+                        "prod_name AS item FROM dp WHERE month_name IS NOT NULL")
