@@ -59,10 +59,13 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "profile":
         result = pipelines.save_profile(spark, _raw(spark, args), args.out)
     elif args.command == "build":
-        result = loading.build_star_from_rows(spark, _raw(spark, args), args.namespace,
-                                              "fail" if args.strict else "quarantine")
+        raw = _raw(spark, args)
+        result = loading.build_star_from_rows(spark, raw, args.namespace,
+                                              "fail" if args.strict else "quarantine",
+                                              loading.files_key(spark, raw))
     elif args.command == "load":
-        result = loading.load_raw_rows(spark, _raw(spark, args), args.namespace)
+        raw = _raw(spark, args)
+        result = loading.load_raw_rows(spark, raw, args.namespace, loading.files_key(spark, raw))
     elif args.command == "reset":
         result = loading.reset_warehouse(spark, args.namespace)
     elif args.command == "reports":
