@@ -1,3 +1,5 @@
+"""``python -m tillroll``: the command-line jobs of ``tillroll.cli``."""
+
 import sys
 
 from tillroll.cli import main
