@@ -63,3 +63,17 @@ def test_describe_handles_empty_and_single_values(spark):
     rows = {r.column_name: r for r in describe_columns(df, ["a", "b"]).collect()}
     assert rows["a"].n == 0 and rows["a"].mean is None and rows["a"].p50 is None
     assert rows["b"].n == 1 and rows["b"].std is None and rows["b"].p25 == 4.0
+
+
+def test_positions_survive_several_files_per_sorted_partition(spark, scratch):
+    rows = [(i % 7, f"k{(i * 7919) % 1000:04d}", i) for i in range(1500)]
+    df = spark.createDataFrame(rows, "c long, k string, u long").repartition(3)
+    order = [F.col("c"), F.col("k").desc(), F.col("u")]
+    previous = spark.conf.get("spark.sql.files.maxRecordsPerFile")
+    spark.conf.set("spark.sql.files.maxRecordsPerFile", "97")
+    try:
+        got = {r.u: r.position for r in positions_in_order(df, order, scratch=f"{scratch}/p").collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxRecordsPerFile", previous)
+    ranked = sorted(rows, key=lambda r: (r[0], [-ord(ch) for ch in r[1]], r[2]))
+    assert got == {u: i + 1 for i, (_c, _k, u) in enumerate(ranked)}
