@@ -11,6 +11,8 @@ partition gives the same numbers.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -131,7 +133,12 @@ def positions_in_order(df: DataFrame, order: list, position: str = "position",
     spark = df.sparkSession
     path = scratch or scratch_path(spark, "positions")
     df.orderBy(*order).write.mode("errorifexists").parquet(path)
-    rows = spark.read.schema(df.schema).parquet(path).select(
+    written = spark.read.schema(df.schema).parquet(path)
+    unnamed = [f for f in written.inputFiles()
+               if not re.search(r"/part-\d+-.*-c\d+[.][^/]*$", f)]
+    if unnamed:
+        raise RuntimeError(f"sorted output files without a part number: {unnamed[:3]}")
+    rows = written.select(
         "*",
         F.regexp_extract(F.col("_metadata.file_name"), r"^part-(\d+)", 1).cast("long").alias("_part"),
         F.regexp_extract(F.col("_metadata.file_name"), r"-c(\d+)[.]", 1).cast("long").alias("_file"),
