@@ -1,0 +1 @@
+"""Column expressions: text clean-up and parsing, fiscal calendar."""

@@ -1,0 +1,2 @@
+"""DataFrame operators: cleaning, keys, warehouse checks, baskets, reports,
+profiles, statistics and mining."""

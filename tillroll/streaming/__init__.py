@@ -1,0 +1 @@
+"""Structured Streaming jobs: deduplication, running revenue, file loading."""
