@@ -258,10 +258,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     linked = connected_components(confirmed)
     names = distinct.select(*sets, "rep").join(linked, distinct["rep"] == linked["id"], "left") \
         .select(*sets, F.coalesce("component", "rep").alias("component"))
-    component = F.coalesce(F.when(F.col("doc_id").isNotNull(), F.col("component")), F.col("doc_id"))
-    return sketched.select("doc_id", *sets).join(names, sets, "left").select(
-        "doc_id", "n_shingles", component.alias("component_id"),
-        F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept"))
+    able = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
+    named = sketched.where(able).select("doc_id", *sets).join(names, sets).select(
+        "doc_id", "n_shingles", F.col("component").alias("component_id"),
+        (F.col("doc_id") == F.col("component")).alias("kept"))
+    return named.unionByName(sketched.where(~able).select(
+        "doc_id", "n_shingles", F.col("doc_id").alias("component_id"), F.lit(True).alias("kept")))
 
 
 def _texts_by_group(docs: DataFrame, distinct: DataFrame, groups: DataFrame) -> DataFrame:
