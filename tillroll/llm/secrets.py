@@ -113,8 +113,9 @@ def scan_secrets(docs: DataFrame) -> DataFrame:
     found = staged(find_candidates(F.col("text"), docs.select("doc_id", "source", "text"),
                                    [F.col("doc_id"), F.col("source").alias("owner")]), "secret-candidates")
     none = F.array().cast("array<struct<start:int,rank:int,end:int,kind:string,live:boolean>>")
-    return found.join(judged_texts(found), "text_key", "left") \
-        .select("doc_id", F.coalesce("judged", none).alias("spans"))
+    suspect = found.where("text_key is not null").join(judged_texts(found), "text_key", "left")
+    return suspect.select("doc_id", F.coalesce("judged", none).alias("spans")) \
+        .unionByName(found.where("text_key is null").select("doc_id", none.alias("spans")))
 
 
 def redact_live_secrets(docs: DataFrame) -> DataFrame:
