@@ -26,7 +26,7 @@ SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
 BYTE_CHARACTERS = 0x100
 
 # Matches whose ids a worker remembers (about 200 bytes each).
-REMEMBERED_MATCHES = 700_000
+REMEMBERED_MATCHES = 350_000
 
 
 def byte_characters(data: bytes) -> str:
