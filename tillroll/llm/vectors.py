@@ -31,11 +31,13 @@ BLOCK_QUERIES = 16_384
 # Queries that search a graph together.
 STEP_QUERIES = 512
 
-FIRST_BEAM = 32
+# Beams widen from the first to the widest.  What needs more is compared with the
+# whole shard, which then costs less.
+FIRST_BEAM, WIDEST_BEAM = 32, 256
 
 # Share of the links of audited queries that a block has to find, and how many of
 # its queries are audited.
-LEAST_RECALL = 0.999
+LEAST_RECALL = 0.99
 AUDITED = 1024
 
 # Single-precision cosines this far under the least one are verified as well.
@@ -70,10 +72,10 @@ def _index(shard: pa.Table) -> pa.Table:
 
 def _links(graph: hnsw.Graph, exact: np.ndarray, queries: np.ndarray, beam: int
            ) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs (query, row) with at least the least cosine.  Queries whose whole beam is
-    linked search again with twice the beam."""
+    """Pairs (query, row) with at least the least cosine, by query.  Queries whose whole
+    beam is linked search again with twice the beam."""
     waiting, found = np.arange(len(queries)), []
-    while len(waiting):
+    while len(waiting) and beam <= WIDEST_BEAM:
         full = []
         for at in range(0, len(waiting), STEP_QUERIES):
             some = waiting[at:at + STEP_QUERIES]
@@ -86,6 +88,10 @@ def _links(graph: hnsw.Graph, exact: np.ndarray, queries: np.ndarray, beam: int
             sure = np.einsum("kd,kd->k", queries[some[query]], exact[rows]) >= LEAST_COSINE
             found.append((some[query][sure], rows[sure]))
         waiting, beam = np.concatenate(full), 2 * beam
+    for at in range(0, len(waiting), STEP_QUERIES):
+        some = waiting[at:at + STEP_QUERIES]
+        query, rows = np.nonzero(queries[some] @ exact.T >= LEAST_COSINE)
+        found.append((some[query], rows))
     query, rows = (np.concatenate(part) for part in zip(*found))
     order = np.argsort(query, kind="stable")
     return query[order], rows[order]
@@ -98,7 +104,7 @@ def audited_links(graph: hnsw.Graph, exact: np.ndarray, queries: np.ndarray
     expected = sum(int(np.count_nonzero(queries[audited[at:at + 64]] @ exact.T >= LEAST_COSINE))
                    for at in range(0, len(audited), 64))
     beam = FIRST_BEAM
-    while beam < len(exact) and len(_links(graph, exact, queries[audited], beam)[0]) < LEAST_RECALL * expected:
+    while beam <= WIDEST_BEAM and len(_links(graph, exact, queries[audited], beam)[0]) < LEAST_RECALL * expected:
         beam *= 2
     return _links(graph, exact, queries, beam)
 
