@@ -31,7 +31,11 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the current quality policy."""
     ledger = quality.rule_ledger(docs.select("text", F.struct("*").alias("row")), "row")
-    return _rows_where(docs, ledger, ~quality.fails_policy(quality.POLICIES[quality.CURRENT_POLICY]))
+    # Spark moves no filter below a row number.  It would otherwise spell out every
+    # step of the ledger inside the filter, again for each use.
+    numbered = ledger.select("row", "failures", F.monotonically_increasing_id().alias("number"))
+    passes = ~quality.fails_policy(quality.POLICIES[quality.CURRENT_POLICY])
+    return _rows_where(docs, numbered, passes & (F.col("number") >= 0))
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
