@@ -50,3 +50,15 @@ def test_quoted_line_breaks_stay_inside_values(spark, tmp_path):
     assert [r.line_no for r in got] == [1, 2, 3]
     assert [r.location for r in got] == ["ONLINE \n", "\tIN-STORE", "Online"]
     assert got[1].discount_applied is None
+
+
+def test_quotes_commas_and_reordered_headers(spark, tmp_path):
+    path = os.path.join(tmp_path, "export.csv")
+    headers = list(CSV_HEADERS)
+    headers[0], headers[1] = headers[1], headers[0]
+    with open(path, "w", newline="", encoding="utf-8") as f:
+        writer = csv.writer(f)
+        writer.writerow(headers)
+        writer.writerow(["C1", "T1", "Bakery", 'Bread "Old", sliced', "1", "1", "1", "Cash", "Online", "2023-01-05", "True"])
+    row = read_raw_sales_csv(spark, path).first()
+    assert (row.transaction_id, row.customer_id, row.item, row.quantity) == ("T1", "C1", 'Bread "Old", sliced', "1")

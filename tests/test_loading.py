@@ -103,3 +103,32 @@ def test_build_then_incremental_load_numbers_after_the_build(spark, scratch):
     added = _rows(loading.incremental_load(spark, part, ns))
     assert added[0][0] == built + 1
     assert read_table(spark, ns, FACT_SALES).count() == built + len(added)
+
+
+@pytest.mark.parametrize("stopped_after_writing", [False, True])
+def test_a_stopped_load_survives_another_load_and_is_finished_by_a_rerun(
+        spark, scratch, monkeypatch, stopped_after_writing):
+    raw = spark.read.parquet(f"{tables_dir('sf0.001')}/shop_transactions.parquet")
+    first, second, ns = f"{scratch}/a.parquet", f"{scratch}/b.parquet", f"{scratch}/wh"
+    raw.filter("line_no <= 400").write.parquet(first)
+    raw.filter("line_no > 400 and line_no <= 900").write.parquet(second)
+    loading.create_star_schema(spark, ns)
+    step = "_record_load" if stopped_after_writing else "write_load"
+    with monkeypatch.context() as stopped:
+        stopped.setattr(loading, step, lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            loading.incremental_load(spark, first, ns)
+    other = _rows(loading.incremental_load(spark, second, ns))
+    own = _rows(loading.incremental_load(spark, first, ns))
+    assert own and _rows(read_table(spark, ns, FACT_SALES)) == sorted(own + other)
+    assert len({r[0] for r in own + other}) == len(own) + len(other)
+    assert _rows(loading.incremental_load(spark, first, ns)) == own
+
+
+def test_quarantine_holds_whole_rows(spark, scratch):
+    source = tables_dir("sf0.001")
+    loading.build_star_schema(spark, f"{source}/shop_transactions.parquet", f"{scratch}/wh")
+    kept = spark.read.parquet(f"{scratch}/wh/{loading.QUARANTINE}")
+    expected = jobs.load_rejects(spark, source)
+    assert _rows(kept.select(*expected.columns).na.fill("")) == _rows(expected.na.fill(""))
+    assert {"transaction_id", "customer_id", "item"} <= set(kept.columns)

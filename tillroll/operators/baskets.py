@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.keys import positions_in_order, sized_broadcast
+from tillroll.operators.keys import positions_in_order
 from tillroll.sources.warehouse import StarSchema
 
 BASKET_KEYS = ["cust_id", "trans_date", "month_name", "qtr", "fy", "is_weekend", "loc_name"]
@@ -25,21 +25,18 @@ DAY_KEYS = ["trans_date", "month_name", "fy", "qtr", "is_weekend"]
 
 
 def location_names(wh: StarSchema) -> DataFrame:
-    """Location id to name, broadcast after a size check."""
-    return sized_broadcast(wh.locations.select(F.col("id").alias("_loc_key"),
-                                               F.col("name").alias("loc_name")))
+    """Location id to name."""
+    return wh.locations.select(F.col("id").alias("_loc_key"), F.col("name").alias("loc_name"))
 
 
 def date_attributes(wh: StarSchema) -> DataFrame:
-    """Sale date to calendar attributes, broadcast after a size check."""
-    return sized_broadcast(wh.dates.select(F.col("trans_date").alias("_date_key"),
-                                           "month_name", "qtr", "fy", "is_weekend"))
+    """Sale date to calendar attributes."""
+    return wh.dates.select(F.col("trans_date").alias("_date_key"), "month_name", "qtr", "fy", "is_weekend")
 
 
 def product_names(wh: StarSchema) -> DataFrame:
-    """Product id to name and category, broadcast after a size check."""
-    return sized_broadcast(wh.products.select(F.col("id").alias("_prod_key"),
-                                              "prod_name", "category"))
+    """Product id to name and category."""
+    return wh.products.select(F.col("id").alias("_prod_key"), "prod_name", "category")
 
 
 def left_lookup(facts: DataFrame, dim: DataFrame, fk: str, key: str) -> DataFrame:

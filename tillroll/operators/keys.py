@@ -1,4 +1,4 @@
-"""Surrogate keys, positions and size-checked broadcasts.
+"""Surrogate keys and positions.
 
 Numbering rows 1..n in a global order is the one place where a naive Spark
 plan collapses into a single task (``row_number()`` over an unpartitioned
@@ -17,24 +17,11 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest dimension that is broadcast to every task.  Stored dimensions are
-# counted first; a larger one goes through a shuffle join instead.
-BROADCAST_MAX_ROWS = 2_000_000
-
 # Buckets per shuffle partition when numbering rows; more buckets than
 # partitions evens out the hash placement of buckets.
 BUCKETS_PER_PARTITION = 4
 
 
-def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
-
-    The count is an action; use it on stored or staged tables, where
-    counting reads only Parquet metadata or a small file.
-    """
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
 def default_buckets(spark) -> int:
     return BUCKETS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
@@ -45,21 +32,12 @@ def _bucket_bounds(df: DataFrame, order: str, n_buckets: int) -> list[float]:
     return sorted(set(float(b) for b in bounds))
 
 
-def order_sketch(order, n_buckets: int, accuracy: int | None = None) -> F.Column:
-    """An aggregate giving bucket bounds for ``order``, to collect with
-    ``DataFrame.observe`` while another action (such as a staging write) reads
-    the rows anyway; pass the result as ``bounds`` to ``sequence_numbers``.
-
-    The rank error of the sketch is 1/``accuracy``; by default it is a
-    quarter of a bucket, so buckets stay within about half a bucket of even.
-    """
-    probs = [i / n_buckets for i in range(1, n_buckets)]
-    return F.percentile_approx(order, probs, accuracy or max(10_000, 4 * n_buckets))
-
-
-def clean_bounds(values) -> list[float]:
-    """Sorted distinct bounds from an observed sketch (empty for no rows)."""
-    return sorted(set(float(v) for v in (values or []) if v is not None))
+def even_bounds(first: int | None, last: int | None, n_buckets: int) -> list[float]:
+    """Bounds that cut the range of a position into ``n_buckets`` of equal width;
+    positions in a file fill them evenly.  None without a range."""
+    if first is None or last is None:
+        return []
+    return sorted({first + (last - first) * i / n_buckets for i in range(1, n_buckets)} - {float(first)})
 
 
 def sequence_numbers(df: DataFrame, order: str, id_col: str = "id", start: int = 1,

@@ -140,7 +140,7 @@ def build_facts(accepted: DataFrame, products: DataFrame, locations: DataFrame,
     """Fact rows: ids from ``first_id`` in line order, with product and location keys.
 
     ``bounds`` are line-number bucket bounds observed earlier (see
-    ``keys.order_sketch``); without them one pass finds them.
+    ``keys.even_bounds``); without them one pass finds them.
     """
     numbered = sequence_numbers(accepted, LINE_NO, "id", start=first_id, bounds=bounds)
     keyed = resolve_location_keys(resolve_product_keys(numbered, products), locations)

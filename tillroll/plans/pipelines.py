@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.calendar import with_calendar
 from tillroll.operators import baskets, cleaning, reports, warehouse
-from tillroll.operators.keys import clean_bounds, default_buckets, order_sketch, stage
+from tillroll.operators.keys import default_buckets, even_bounds, stage
 from tillroll.schema import LINE_NO
 from tillroll.session import run_together
 from tillroll.sources.warehouse import StarSchema
@@ -84,20 +84,20 @@ def build_star(clean: DataFrame, scratch: str) -> tuple[StarSchema, DataFrame]:
     The cleaned rows are written once to ``scratch`` (a shared folder) with
     their reject reason, so the dimension, key and fact steps read that copy
     instead of re-running the cleaning shuffles.  While that copy is written
-    the bucket bounds for numbering facts are observed, which saves a pass.
+    the first and last line are observed, between which facts are numbered.
     The small product, location and date dimensions are staged too, so their
     ids are computed once and their size checks read a small file.
     """
     spark = clean.sparkSession
-    sketch = Observation("accepted_line_order")
+    lines = Observation("accepted_lines")
     reason = F.col(warehouse.REJECT_REASON)
+    accepted_line = F.when(reason.isNull(), F.col(LINE_NO))
     flagged = warehouse.with_reject_reason(clean).observe(
-        sketch, order_sketch(F.when(reason.isNull(), F.col(LINE_NO)),
-                             default_buckets(spark)).alias("bounds"))
+        lines, F.min(accepted_line).alias("first"), F.max(accepted_line).alias("last"))
     flagged = stage(flagged, f"{scratch}/cleaned")
-    bounds = clean_bounds(sketch.get.get("bounds"))
+    bounds = even_bounds(lines.get.get("first"), lines.get.get("last"), default_buckets(spark))
     accepted = flagged.filter(reason.isNull()).drop(warehouse.REJECT_REASON)
-    rejects = flagged.filter(reason.isNotNull()).select(LINE_NO, warehouse.REJECT_REASON)
+    rejects = flagged.filter(reason.isNotNull())
     dims = run_together({
         "products": lambda: stage(warehouse.dim_products(accepted), f"{scratch}/products"),
         "locations": lambda: stage(warehouse.dim_locations(accepted), f"{scratch}/locations"),

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tillroll.functions.text import null_if_token
 from tillroll.schema import LINE_NO, NA_TOKENS, RAW_SCHEMA, RAW_TEXT_COLUMNS
@@ -40,21 +39,9 @@ def map_missing_tokens(df: DataFrame, na_tokens: list[str] = NA_TOKENS) -> DataF
     )
 
 
-def spread(df: DataFrame, key: str) -> DataFrame:
-    """Hash-partition ``df`` by ``key`` when its scan gives fewer partitions than
-    the session's parallelism (one large file, or one row group, is read by a
-    single task).  Inputs already split into enough partitions are left as
-    they are, so a large multi-file input pays nothing."""
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target, key)
-
-
 def read_raw_sales(spark: SparkSession, path: str, na_tokens: list[str] = NA_TOKENS) -> DataFrame:
     """Read a Parquet copy of the export: ``line_no`` plus eleven text columns."""
-    raw = spread(spark.read.schema(RAW_SCHEMA).parquet(path), LINE_NO)
-    return map_missing_tokens(raw, na_tokens)
+    return map_missing_tokens(spark.read.schema(RAW_SCHEMA).parquet(path), na_tokens)
 
 
 def read_raw_sales_csv(spark: SparkSession, path: str, na_tokens: list[str] = NA_TOKENS,
@@ -66,14 +53,17 @@ def read_raw_sales_csv(spark: SparkSession, path: str, na_tokens: list[str] = NA
     the splits are ordered by (file, byte offset), and a running sum over
     that small per-split table gives every split its first number.
 
+    Columns are found by their header, in any order; files read together must
+    have the same order, or reading fails.  A quote inside a value is doubled.
+
     Values may hold quoted line breaks (padded text does), so records are
     parsed across lines by default; each file is then read whole by one
     task.  ``multi_line=False`` lets Spark split large files, for exports
     known to have no line breaks inside values.
     """
-    text_schema = T.StructType([T.StructField(h, T.StringType(), True) for h in headers])
-    scan = (spark.read.schema(text_schema)
-            .option("header", "true")
+    scan = (spark.read.option("header", "true")
+            .option("enforceSchema", "false")
+            .option("escape", '"')
             .option("multiLine", "true" if multi_line else "false")
             .option("mode", "PERMISSIVE")
             .csv(path))

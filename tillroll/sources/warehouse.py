@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.session import path_exists
 from tillroll.schema import (DIM_CUSTOMERS, DIM_DATES, DIM_LOCATIONS, DIM_PRODUCTS,
-                             FACT_SALES, PRIMARY_KEYS, WAREHOUSE_SCHEMAS)
+                             FACT_SALES, WAREHOUSE_SCHEMAS)
 
 
 def table_path(namespace: str, name: str) -> str:
@@ -30,12 +30,9 @@ def read_table(spark: SparkSession, namespace: str, name: str) -> DataFrame:
     schema = WAREHOUSE_SCHEMAS[name]
     if not table_exists(spark, namespace, name):
         return spark.createDataFrame([], schema)
-    table = spark.read.schema(schema).parquet(table_path(namespace, name))
-    if name == FACT_SALES:
-        from tillroll.sources.raw import spread
-
-        table = spread(table, PRIMARY_KEYS[FACT_SALES])
-    return table
+    # Facts lie in a folder per load below the table's own.
+    return spark.read.schema(schema).option("recursiveFileLookup", name == FACT_SALES) \
+        .parquet(table_path(namespace, name))
 
 
 @dataclass
@@ -76,6 +73,24 @@ def append_table(df: DataFrame, namespace: str, name: str) -> None:
         .write.mode("append").parquet(table_path(namespace, name))
 
 
+def load_folder(load_key: str) -> str:
+    """The folder, below the fact table's, that holds the facts of one load."""
+    return f"load-{load_key}"
+
+
+def write_load(facts: DataFrame, namespace: str, load_key: str) -> None:
+    """Write the facts of one load, in place of what an earlier run of it left."""
+    schema = WAREHOUSE_SCHEMAS[FACT_SALES]
+    facts.select(*[facts[f.name].cast(f.dataType).alias(f.name) for f in schema.fields]) \
+        .write.mode("overwrite").parquet(f"{table_path(namespace, FACT_SALES)}/{load_folder(load_key)}")
+
+
+def read_load(spark: SparkSession, namespace: str, load_key: str) -> DataFrame:
+    """The facts of one finished load."""
+    return spark.read.schema(WAREHOUSE_SCHEMAS[FACT_SALES]) \
+        .parquet(f"{table_path(namespace, FACT_SALES)}/{load_folder(load_key)}")
+
+
 def overwrite_table(df: DataFrame, namespace: str, name: str) -> None:
     """Replace a stored table's rows, keeping its schema."""
     schema = WAREHOUSE_SCHEMAS[name]

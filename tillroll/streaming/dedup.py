@@ -19,7 +19,6 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.operators.cleaning import dedup_first
-from tillroll.operators.keys import BROADCAST_MAX_ROWS
 from tillroll.schema import LINE_NO, RAW_SCHEMA
 from tillroll.session import path_exists
 from tillroll.sources.raw import map_missing_tokens
@@ -40,15 +39,11 @@ def _already_seen(spark: SparkSession, sink_dir: str, batch_id: int,
                   firsts: DataFrame) -> DataFrame:
     """The batch's ids that earlier batches emitted, as column ``_seen``.
 
-    A batch's distinct ids are counted first: up to ``BROADCAST_MAX_ROWS`` they
-    are broadcast and the stored ids are scanned once against them (a semi
-    join with no shuffle of the stored ids, which grow with the stream);
-    a larger batch falls back to a shuffle join.
+    Spark broadcasts the batch's ids when their measured size allows it; the
+    stored ids are then scanned without a shuffle.
     """
     ids = firsts.select(F.col("transaction_id").alias("_id"))
     seen = _seen_ids(spark, sink_dir, batch_id)
-    if ids.count() <= BROADCAST_MAX_ROWS:
-        ids = F.broadcast(ids)
     hits = seen.join(ids, seen["transaction_id"].eqNullSafe(ids["_id"]), "left_semi")
     return hits.select(F.col("transaction_id").alias("_seen")).distinct()
 

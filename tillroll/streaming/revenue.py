@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillroll.operators.keys import sized_broadcast
 from tillroll.schema import FACT_SALES, WAREHOUSE_SCHEMAS
 from tillroll.streaming.files import batch_limit
 
@@ -22,7 +21,7 @@ def start_revenue_by_fy_month(spark: SparkSession, facts_dir: str, dates: DataFr
     """Start the running revenue query over fact files arriving in ``facts_dir``."""
     facts = (spark.readStream.schema(WAREHOUSE_SCHEMAS[FACT_SALES])
              .options(**batch_limit(files_per_batch)).parquet(facts_dir))
-    calendar = sized_broadcast(dates.select(F.col("trans_date").alias("_day"), "fy", "month_name"))
+    calendar = dates.select(F.col("trans_date").alias("_day"), "fy", "month_name")
     joined = facts.join(calendar, facts["trans_date"] == calendar["_day"], "left")
     sums = (joined.filter(F.col("fy").isNotNull() & F.col("month_name").isNotNull())
             .groupBy("fy", "month_name").agg(F.sum("total_spent").alias("_sum")))
