@@ -101,17 +101,19 @@ def impute_item(df: DataFrame, target: str = "item",
                 match_on: list[str] | None = None, order: str = LINE_NO) -> DataFrame:
     """Fill a null ``target`` from the first complete row with equal ``match_on``.
 
-    Donors are reduced to one per match key with a map-side-combined
-    aggregate; only rows that miss the target are joined to them, with plain
-    equality so that null keys never match.  The donor table has one row per
-    distinct key; adaptive execution broadcasts it when its measured size is
-    small and otherwise keeps a shuffle join with skew splitting.
+    The first line of each match key comes from a hash aggregate, and only those
+    lines are looked up for their value, so no complete row is sorted.  Only rows
+    that miss the target are joined to the donors, with plain equality so that
+    null keys never match.  The donor table has one row per distinct key;
+    adaptive execution broadcasts it when its measured size is small and
+    otherwise keeps a shuffle join with skew splitting.
     """
     match_on = match_on or ["category", "price_per_unit"]
-    donors = (complete_rows(df, order)
-              .groupBy(*match_on)
-              .agg(F.min(F.struct(F.col(order), F.col(target))).alias("_donor"))
-              .select(*match_on, F.col(f"_donor.{target}").alias("_donor_value")))
+    complete = complete_rows(df, order)
+    first_lines = complete.groupBy(*match_on).agg(F.min(order).alias(order))
+    # Lines that share their number leave one donor.
+    donors = (complete.join(first_lines, [*match_on, order])
+              .groupBy(*match_on).agg(F.min(target).alias("_donor_value")))
     missing = df.filter(F.col(target).isNull())
     present = df.filter(F.col(target).isNotNull())
     filled = (missing.join(donors, on=match_on, how="left")

@@ -10,6 +10,8 @@ whose result is an array per month by definition.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -98,30 +100,38 @@ def monthly_item_lists(daily: DataFrame) -> DataFrame:
     return grouped.select("month_name", F.transform("_days", lambda d: d["items"]).alias("items"))
 
 
-def _mode_per_month(entries: DataFrame, first_key: list[str]) -> DataFrame:
-    """Most frequent entry per month name; ties to the entry met first."""
-    counts = entries.groupBy("month_name", "prod_name").agg(
-        F.count(F.lit(1)).alias("_n"), F.min(F.struct(*first_key)).alias("_first"))
+def _mode_per_month(entries: DataFrame) -> DataFrame:
+    """Most frequent entry per month name; ties to the entry met first, by date and id.
+
+    Entries are counted per day with a hash aggregate; only its small result is
+    compared by date and id.
+    """
+    per_day = entries.groupBy("month_name", "trans_date", "prod_name").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("id").alias("_id"))
+    counts = per_day.groupBy("month_name", "prod_name").agg(
+        F.sum("_n").alias("_n"), F.min(F.struct("trans_date", "_id")).alias("_first"))
     return counts.groupBy("month_name").agg(
         F.min_by("prod_name", F.struct((-F.col("_n")).alias("_neg"), F.col("_first")))
         .alias("most_purchased_item"))
 
 
+def _first_days(wh: StarSchema) -> DataFrame:
+    """The earliest day with a sale of each month name, at most twelve rows."""
+    days = left_lookup(wh.facts.select("trans_date").distinct(), date_attributes(wh), "trans_date", "_date_key")
+    return days.filter(F.col("month_name").isNotNull()).groupBy("month_name") \
+        .agg(F.min("trans_date").alias("trans_date")).select("trans_date")
+
+
 def monthly_top_item(wh: StarSchema) -> DataFrame:
     """Per month name, the most frequent item on the earliest day with that month name."""
-    rows = date_product_join(wh).filter(F.col("month_name").isNotNull()) \
-        .select("id", "trans_date", "month_name", "prod_name")
-    first_days = rows.groupBy("month_name").agg(F.min("trans_date").alias("_day"))
-    day_rows = rows.join(first_days, (rows["month_name"] == first_days["month_name"])
-                         & (rows["trans_date"] == first_days["_day"]), "left_semi")
-    return _mode_per_month(day_rows, ["id"])
+    facts = wh.facts.join(F.broadcast(_first_days(wh)), "trans_date", "left_semi")
+    return monthly_top_item_whole_month(replace(wh, facts=facts))
 
 
 def monthly_top_item_whole_month(wh: StarSchema) -> DataFrame:
     """Per month name, the most frequent item over all days with that month name."""
-    rows = date_product_join(wh).filter(F.col("month_name").isNotNull()) \
-        .select("id", "trans_date", "month_name", "prod_name")
-    return _mode_per_month(rows, ["trans_date", "id"])
+    rows = date_product_join(wh).filter(F.col("month_name").isNotNull())
+    return _mode_per_month(rows)
 
 
 def profile_describe(baskets: DataFrame) -> DataFrame:
