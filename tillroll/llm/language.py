@@ -7,12 +7,15 @@ network is linear up to the softmax, a trained model is one table of scores
 per bucket and language, and a whole text is scored by averaging table rows.
 
 Predictions whose confidence lies under a calibrated threshold are rejected.
+Confidence only says which of the learned languages fits best, though, and can be
+high for a text in none of them.  A text is therefore also rejected when its
+n-grams are too rare in the language it was given.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +39,12 @@ CALIBRATION_SHARE = 5
 # Accepted predictions are to be right this often on the calibration documents.
 ACCEPTED_ACCURACY = 0.99
 
+# The share of n-grams that may be any at all when their rarity is measured.
+ANY_NGRAM = 0.1
+
+# Share of calibration documents that may lie beyond the ends of what is usual.
+OUTLIERS = 0.01
+
 EPOCHS = 6
 LEARNING_RATE = 4.0
 
@@ -67,30 +76,37 @@ def subword_shares(text: bytes) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Score table (buckets x languages), offsets, and the least accepted confidence."""
+    """Score table (languages x buckets), offsets, and the least accepted confidence;
+    how familiar each bucket is in each language, and the least accepted average."""
 
     languages: tuple[str, ...]
     table: np.ndarray
     offsets: np.ndarray
     threshold: float
+    familiar: np.ndarray
+    least_familiar: float
 
     def confidences(self, logits: np.ndarray) -> np.ndarray:
         exp = np.exp(logits - logits.max(axis=1, keepdims=True))
         return exp / exp.sum(axis=1, keepdims=True)
 
-    def score_texts(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """Confidence in each language for the texts at ``starts`` to ``ends`` of ``data``."""
-        sums = np.zeros((len(starts), len(self.languages)))
+    def score_texts(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray
+                    ) -> tuple[np.ndarray, np.ndarray]:
+        """Confidence in each language, and how familiar the n-grams are in it, for the
+        texts at ``starts`` to ``ends`` of ``data``."""
+        tables = [*self.table, *self.familiar]
+        sums = np.zeros((len(starts), len(tables)))
         grams = np.zeros(len(starts))
         for size in NGRAM_BYTES:
             last = np.maximum(starts, ends - size + 1)
             buckets = ngram_buckets(data, size)
-            for j in range(len(self.languages)):
-                running = np.concatenate([[0.0], np.cumsum(self.table[j][buckets], dtype=np.float64)])
+            for j, table in enumerate(tables):
+                running = np.concatenate([[0.0], np.cumsum(table[buckets], dtype=np.float64)])
                 top = len(running) - 1
                 sums[:, j] += running[np.minimum(last, top)] - running[np.minimum(starts, top)]
             grams += last - starts
-        return self.confidences(sums / np.maximum(1, grams)[:, None] + self.offsets)
+        logits, familiar = np.split(sums / np.maximum(1, grams)[:, None], 2, axis=1)
+        return self.confidences(logits + self.offsets), familiar
 
 
 def _sampled(labelled: DataFrame, per_language: int) -> DataFrame:
@@ -159,10 +175,36 @@ def _fit(rows: list[dict]) -> LanguageModel:
     logits = np.array([table[:, b] @ s + offsets for b, s, _ in held])
     labels = np.array([label for _, _, label in held])
     scale = _temperature(logits, labels)
-    model = LanguageModel(languages, np.ascontiguousarray(table * scale), offsets * scale, 0.0)
+    familiar = _familiarity(train, len(languages))
+    model = LanguageModel(languages, np.ascontiguousarray(table * scale), offsets * scale, 0.0, familiar,
+                          _least_familiar(np.array([familiar[:, b] @ s for b, s, _ in held]), labels))
     confidence = model.confidences(logits * scale)
-    return LanguageModel(languages, model.table, model.offsets,
-                         _least_accepted(confidence.max(axis=1), confidence.argmax(axis=1) == labels))
+    return replace(model, threshold=_least_accepted(confidence.max(axis=1), confidence.argmax(axis=1) == labels))
+
+
+def _familiarity(examples: list[tuple[np.ndarray, np.ndarray, int]], languages: int) -> np.ndarray:
+    """By language and bucket, the logarithm of how much more often its n-grams occur
+    than if all buckets were alike."""
+    shares = np.zeros((languages, BUCKETS))
+    for buckets, share, label in examples:
+        shares[label, buckets] += share
+    shares /= np.maximum(shares.sum(axis=1, keepdims=True), 1e-9)
+    return np.log2((1 - ANY_NGRAM) * BUCKETS * shares + ANY_NGRAM).astype(np.float32)
+
+
+def _least_familiar(familiar: np.ndarray, labels: np.ndarray) -> float:
+    """The familiarity from which on a text belongs to a language.
+
+    It lies halfway between documents in their own language and the same documents
+    in the best of the others, which shows how a language looks that was not learned.
+    Where these overlap, or with a single language, it lies where the former end.
+    """
+    own = np.arange(familiar.shape[1]) == labels[:, None]
+    least = float(np.quantile(familiar[own], OUTLIERS))
+    if familiar.shape[1] == 1:
+        return least
+    strange = float(np.quantile(np.where(own, -np.inf, familiar).max(axis=1), 1 - OUTLIERS))
+    return min(least, (least + strange) / 2)
 
 
 def _temperature(logits: np.ndarray, labels: np.ndarray) -> float:
@@ -189,7 +231,8 @@ def language_of(model: LanguageModel | None, spark):
     """A column function from texts to (lang_pred, score, accepted).
 
     Null texts and texts without a letter are ``und`` with score 0 and are not
-    accepted; so is every text when there is no model.  Whole texts count.
+    accepted; so is every text when there is no model.  Texts in no learned language
+    get the nearest one and are not accepted.  Whole texts count.
     """
     shared = spark.sparkContext.broadcast(model)
 
@@ -203,12 +246,13 @@ def language_of(model: LanguageModel | None, spark):
                 data, starts, ends, rows = _with_letters(portion)
                 if not len(rows):
                     continue
-                confidence = model.score_texts(data, starts, ends)
+                confidence, familiar = model.score_texts(data, starts, ends)
                 best = confidence.argmax(axis=1)
                 for row, j in zip(rows.tolist(), best.tolist()):
                     names[first + row] = model.languages[j]
                 scores[first + rows] = confidence.max(axis=1)
-                accepted[first + rows] = scores[first + rows] >= model.threshold
+                accepted[first + rows] = ((confidence.max(axis=1) >= model.threshold)
+                                          & (familiar[np.arange(len(rows)), best] >= model.least_familiar))
         return pa.StructArray.from_arrays([pa.array(names), pa.array(scores), pa.array(accepted)],
                                           ["lang_pred", "score", "accepted"])
 
