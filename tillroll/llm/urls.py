@@ -2,9 +2,12 @@
 
 Rules name a host and the start of a path.  Where none fits, the host's place in
 the link graph decides.  Trust starts at hosts whose pages the rules allow and
-follows links; distrust starts at hosts whose pages they block and runs links
-backwards, to those who point there.  Both are personalised PageRank over host
-edges.  A host is blocked when much distrust and less trust reach it.
+follows links, as personalised PageRank over host edges.  Distrust starts at hosts
+whose pages they block and runs links backwards, to those who point there: it is the
+chance that a walk along links from a host ends at a blocked one.  It depends on where
+the host links to and not on how many others link there too, so a large link farm is
+distrusted like a single host.  A host is blocked when much distrust and less trust
+reach it.
 """
 
 from __future__ import annotations
@@ -18,16 +21,16 @@ ALLOW, BLOCK = "allow", "block"
 
 RULES = {"net/": BLOCK, "example.net/en/": ALLOW, "example.com/de/": BLOCK, "org/fr/": ALLOW}
 
-# Share of a score that is passed on; the rest stays with the seeds.
+# Share of a score that is passed on along a link.
 DAMPING = 0.7
 ROUNDS = 12
 
 # Rounds after which the scores are written out and read back.
 ROUNDS_PER_STAGE = 4
 
-# Distrust from which on a host is blocked.  A host that stands alone and is a
-# full seed has 1 - DAMPING; neighbours that are blocked too raise that.
-LEAST_DISTRUST = 0.25
+# Distrust from which on a host is blocked.  A full seed has 1, and a host that links
+# only to such seeds has DAMPING.
+LEAST_DISTRUST = 0.4
 
 # Words that make a host a seed of distrust when a part of its name is one.
 BLOCKED_WORDS = ("ads", "adult", "bets", "casino", "gambling", "pills", "poker", "porn", "spam",
@@ -85,7 +88,8 @@ def host_edges(pages: DataFrame) -> DataFrame:
 
 
 def host_standing(ruled: DataFrame, edges: DataFrame) -> DataFrame:
-    """``host``, ``trust`` and ``distrust`` after propagation over ``edges``.
+    """``host``, ``trust`` and ``distrust`` after propagation over ``edges``.  A full seed
+    that stands alone has a score of 1.
 
     A seed weighs the share of its host's pages that the rules allow or block; a
     blocked word in the host's name makes it a full seed of distrust.
@@ -99,18 +103,20 @@ def host_standing(ruled: DataFrame, edges: DataFrame) -> DataFrame:
     hosts = hosts.withColumn("distrust", F.when(named, F.lit(1.0)).otherwise(F.col("distrust")))
     seeds = staged(hosts.select("host", F.explode(F.create_map(
         F.lit("trust"), "trust", F.lit("distrust"), "distrust")).alias("kind", "seed")), "host-seeds")
-    both = edges.select(F.lit("trust").alias("kind"), F.col("source").alias("host"), "target").unionByName(
-        edges.select(F.lit("distrust").alias("kind"), F.col("target").alias("host"),
-                     F.col("source").alias("target")))
-    fan = both.groupBy("kind", "host").agg(F.count(F.lit(1)).alias("fan"))
-    flows = staged(both.join(fan, ["kind", "host"]), "host-flows")
+    # Either way, a link counts as its share of all links of the host that has it.
+    shares = edges.join(edges.groupBy("source").agg(F.count(F.lit(1)).alias("fan")), "source")
+    flows = staged(shares.select(F.lit("trust").alias("kind"), F.col("source").alias("host"), "target", "fan").unionByName(
+        shares.select(F.lit("distrust").alias("kind"), F.col("target").alias("host"),
+                      F.col("source").alias("target"), "fan")), "host-flows")
+    # A walk that ends at a blocked host goes no further.
+    going_on = F.when(F.col("kind") == "distrust", 1 - F.col("seed")).otherwise(F.lit(1.0))
     scores = seeds.select("kind", "host", F.col("seed").alias("score"))
     for done in range(1, ROUNDS + 1):
         received = flows.join(scores, ["kind", "host"]).groupBy("kind", F.col("target").alias("host")) \
             .agg(F.sum(F.col("score") / F.col("fan")).alias("received"))
         scores = seeds.join(received, ["kind", "host"], "left").select(
-            "kind", "host", ((1 - DAMPING) * F.col("seed")
-                             + DAMPING * F.coalesce("received", F.lit(0.0))).alias("score"))
+            "kind", "host", (F.col("seed") + DAMPING * going_on
+                             * F.coalesce("received", F.lit(0.0))).alias("score"))
         if done % ROUNDS_PER_STAGE == 0:
             scores = staged(scores, "host-scores")
     return scores.groupBy("host").agg(
