@@ -1,9 +1,9 @@
 """Secrets in documents, told apart from examples by who holds them.
 
 Candidates are found by pattern, with their places.  The values are hashed and
-counted over the whole corpus by documents and distinct owners: a value
-that many owners share is a copied example, one that a single owner holds looks
-live.  A second, wider set of token patterns is too loose to trust by itself; its
+counted over the whole corpus by distinct texts and distinct owners: a value that
+many owners share or that stands in many different texts is a copied example, one
+that few hold in few texts looks live.  A second, wider set of token patterns is too loose to trust by itself; its
 matches count as secrets only if their ownership makes them look live.
 """
 
@@ -17,6 +17,9 @@ from tillroll.llm.staging import staged
 # A value held by this many owners or more is a copied example.
 EXAMPLE_OWNERS = 3
 
+# So is one in this many different texts or more, even if a single owner has them all.
+EXAMPLE_TEXTS = 10
+
 # Kinds in the order in which spans that start together are listed: the pattern,
 # the group that holds the value, and the least length of that value.
 BASE_KINDS = {
@@ -74,18 +77,17 @@ def find_candidates(text: Column, rows: DataFrame, carried: list[Column]) -> Dat
 
 
 def ownership(found: DataFrame) -> DataFrame:
-    """How widely each candidate value is held over ``found`` (``owner``, ``spans``):
-    ``value_hash``, ``n_found`` and ``n_owners``.
+    """How widely each candidate value is held over ``found`` (``owner``, ``text_key``,
+    ``spans``): ``value_hash``, ``n_texts`` and ``n_owners``.
 
-    Values meet as hashes.  Each task first reduces its rows to distinct pairs of
-    value and owner, so a value copied everywhere costs a row per task and owner.
-    Rows without an owner count as one owner.
+    Values meet as hashes.  Distinct pairs of value and text or owner are spread over
+    all tasks before they are counted, so no task gets all rows of a value copied
+    everywhere.  Copies of a text count once, and rows without an owner as one owner.
     """
-    held = found.select("owner", F.explode("spans.value").alias("value")) \
-        .select("owner", F.xxhash64("value").alias("value_hash"))
-    by_owner = held.groupBy("value_hash", "owner").agg(F.count(F.lit(1)).alias("n"))
-    return by_owner.groupBy("value_hash").agg(F.sum("n").alias("n_found"),
-                                              F.count(F.lit(1)).alias("n_owners"))
+    held = found.select("owner", "text_key", F.explode("spans.value").alias("value")) \
+        .select("owner", "text_key", F.xxhash64("value").alias("value_hash"))
+    return held.groupBy("value_hash").agg(F.count_distinct("text_key").alias("n_texts"),
+                                          F.count_distinct(F.struct("owner")).alias("n_owners"))
 
 
 def judged_texts(found: DataFrame) -> DataFrame:
@@ -94,7 +96,7 @@ def judged_texts(found: DataFrame) -> DataFrame:
     texts = found.where("text_key is not null").groupBy("text_key").agg(F.first("spans").alias("spans"))
     spans = texts.select("text_key", F.explode("spans").alias("span")) \
         .withColumn("value_hash", F.xxhash64("span.value"))
-    live = F.col("n_owners") < EXAMPLE_OWNERS
+    live = (F.col("n_owners") < EXAMPLE_OWNERS) & (F.col("n_texts") < EXAMPLE_TEXTS)
     judged = spans.join(ownership(found), "value_hash").select("text_key", F.struct(
         "span.start", "span.rank", "span.end", "span.kind", live.alias("live")).alias("span"))
     secret = F.col("span.live") | F.col("span.kind").isin(*BASE_KINDS)
