@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 
 from tillroll.llm.components import connected_components
-from tillroll.llm.vectors import near_duplicate_vectors
+from tillroll.llm.vectors import audited_links, near_duplicate_vectors
 
 SCHEMA = "vec_id long, embedding array<float>, label int"
 
@@ -30,6 +30,23 @@ def test_links_and_components(spark):
     assert near_duplicate_vectors(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_a_large_group_does_not_hide_missing_links_of_pairs():
+    exact = np.eye(21)[[0] * 100 + [i for i in range(1, 21) for _ in range(2)]]
+
+    class Graph:
+        """Finds the partner in a pair only with beams of 64 or more."""
+
+        def search(self, queries, beam):
+            near = queries @ exact.T
+            if beam < 64:
+                near[:, 101::2] = 0
+            ids = np.argsort(-near, axis=1, kind="stable")[:, :beam]
+            return ids, np.take_along_axis(near, ids, axis=1)
+
+    query, _ = audited_links(Graph(), exact, exact, np.ones(len(exact), dtype=bool))
+    assert np.bincount(query).tolist() == [100] * 100 + [2] * 40
+
+
 def test_components_of_a_path_and_a_star(spark):
     links = [(i, i + 1) for i in range(1, 60)] + [(100, i) for i in range(101, 200)] + [(7, 7)]
     found = {r.id: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}

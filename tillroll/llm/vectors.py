@@ -3,8 +3,8 @@
 Vectors are dealt into shards, and every shard gets a hierarchical navigable
 small-world graph.  Every vector then queries every shard, in blocks.  A query
 widens its beam while all it finds is linked; a block widens the beams of all its
-queries until an audit against a full comparison finds no more links missing
-than allowed.  Cosines are verified in double precision.  A block returns how
+queries until an audit against a full comparison finds no more queries with missing
+links than allowed.  Cosines are verified in double precision.  A block returns how
 many links each vector has and only enough of them to connect what they connect.
 """
 
@@ -35,8 +35,8 @@ STEP_QUERIES = 512
 # whole shard, which then costs less.
 FIRST_BEAM, WIDEST_BEAM = 32, 256
 
-# Share of the links of audited queries that a block has to find, and how many of
-# its queries are audited.
+# Share of audited queries with links for which a block has to find all of them, and
+# how many of its queries are audited.
 LEAST_RECALL = 0.99
 AUDITED = 1024
 
@@ -97,14 +97,23 @@ def _links(graph: hnsw.Graph, exact: np.ndarray, queries: np.ndarray, beam: int
     return query[order], rows[order]
 
 
-def audited_links(graph: hnsw.Graph, exact: np.ndarray, queries: np.ndarray
+def audited_links(graph: hnsw.Graph, exact: np.ndarray, queries: np.ndarray, stored: np.ndarray
                   ) -> tuple[np.ndarray, np.ndarray]:
-    """``_links`` with the narrowest beam whose recall passes the audit."""
+    """``_links`` with the narrowest beam whose recall passes the audit.
+
+    Every query counts alike, however many links it has.  ``stored`` tells which
+    queries are in the graph themselves; a match with itself is no link.
+    """
     audited = np.unique(np.linspace(0, len(queries) - 1, AUDITED).astype(int))
-    expected = sum(int(np.count_nonzero(queries[audited[at:at + 64]] @ exact.T >= LEAST_COSINE))
-                   for at in range(0, len(audited), 64))
+    expected = np.concatenate([np.count_nonzero(queries[audited[at:at + 64]] @ exact.T >= LEAST_COSINE, axis=1)
+                               for at in range(0, len(audited), 64)])
+    linked = expected > stored[audited]
+    audited, expected = audited[linked], expected[linked]
     beam = FIRST_BEAM
-    while beam <= WIDEST_BEAM and len(_links(graph, exact, queries[audited], beam)[0]) < LEAST_RECALL * expected:
+    while len(audited) and beam <= WIDEST_BEAM:
+        found = np.bincount(_links(graph, exact, queries[audited], beam)[0], minlength=len(audited))
+        if np.mean(found >= expected) >= LEAST_RECALL:
+            break
         beam *= 2
     return _links(graph, exact, queries, beam)
 
@@ -117,7 +126,7 @@ def _query(queries: pa.Table, index: pa.Table) -> pa.Table:
         exact = np.frombuffer(stored["exact"], dtype=np.float64).reshape(len(graph.vectors), -1)
         ids, copies = (np.frombuffer(stored[name], dtype=np.int64) for name in ("ids", "shard_copies"))
         own = queries.column("rep").to_numpy()
-        query, rows = audited_links(graph, exact, _matrix(queries.column("embedding")))
+        query, rows = audited_links(graph, exact, _matrix(queries.column("embedding")), np.isin(own, ids))
         other = ids[rows] != own[query]
         query, rows = query[other], rows[other]
         group = np.arange(len(ids))
