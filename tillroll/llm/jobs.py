@@ -8,7 +8,8 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import bpe, language, minhash, packing, pii, quality, secrets, urls, vectors
+from tillroll.llm import (bpe, classifier, language, minhash, packing, phrases, pii, quality, search, secrets,
+                          urls, vectors)
 from tillroll.llm.staging import staged
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -102,3 +103,27 @@ def near_duplicate_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Near-duplicate component of every document; the smallest id of each is kept."""
     return minhash.near_duplicates(_table(spark, sf_dir, "documents"))
+
+
+# A document is predicted to be good from this probability on.
+LEAST_QUALITY = 0.3
+
+
+def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How likely every document is a good one, learned from labels; a fifth of the ids
+    is held out from learning."""
+    docs = _table(spark, sf_dir, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
+    model = classifier.train_quality_model(docs, _table(spark, sf_dir, "labels"), ~held_out)
+    scored = docs.select("doc_id", held_out.alias("held_out"), classifier.quality_of(model, spark)("text").alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= LEAST_QUALITY).cast("int"))
+
+
+def item_search(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return search.search(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "benchmark"))
+
+
+def language_phrases(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 2000 strongest phrases of each language in the documents."""
+    return phrases.collocations(_table(spark, sf_dir, "documents"))
