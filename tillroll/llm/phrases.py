@@ -44,7 +44,7 @@ BREAKS = byte_class(b".,;:!?\n\v\f\r")
 WORD = ~(BREAKS | byte_class(b" \t"))
 
 # Texts are counted in portions of about this many bytes.
-PORTION_BYTES = 8 << 20
+PORTION_BYTES = 5 << 20
 
 SLOT_BITS = 22
 
@@ -259,7 +259,7 @@ def collocations(docs: DataFrame) -> DataFrame:
     pairs = staged(_scored_pairs(_pair_counts(docs, words, trial), words), "pairs")
     found, above = [], FIRST_WAVE
     while True:
-        floored = pairs.join(_floors(pairs, above), "lang")
+        floored = pairs.join(F.broadcast(_floors(pairs, above)), "lang")  # a row per language
         reaches = _level(F.col("score")) >= F.col("floor")
         begins = _level(F.expr("a * 1000000 div l")) >= F.col("floor")
         ends = _level(F.expr("a * 1000000 div r")) >= F.col("floor")
@@ -269,16 +269,16 @@ def collocations(docs: DataFrame) -> DataFrame:
                  + F.when(reaches, REACHES).otherwise(0) + 8).cast("int")
         triples = staged(_scored_triples(_triple_counts(docs, floored, flags, trial), pairs), "triples")
         floors = floored.select("lang", "floor").distinct()
-        known = staged(_survivors(floored.where(reaches), triples).join(floors, "lang").where(reaches), "phrases")
+        known = staged(_survivors(floored.where(reaches), triples).join(F.broadcast(floors), "lang").where(reaches), "phrases")
         counts = known.groupBy("lang").agg(F.count(F.lit(1)).alias("survivors"))
         open_languages = floors.join(counts, "lang", "left").where(
             (F.col("floor") > 0) & (F.coalesce("survivors", F.lit(0)) < TOP)).select("lang")
         open_languages = staged(open_languages, "open-languages")
-        found.append(known.join(open_languages, "lang", "left_anti"))
+        found.append(known.join(F.broadcast(open_languages), "lang", "left_anti"))
         if open_languages.isEmpty():
             break
-        pairs = pairs.join(open_languages, "lang", "left_semi")
-        docs = docs.join(open_languages, "lang", "left_semi").select("text", "lang")
+        pairs = pairs.join(F.broadcast(open_languages), "lang", "left_semi")
+        docs = docs.join(F.broadcast(open_languages), "lang", "left_semi").select("text", "lang")
         above *= WIDER
-    return _ranked(reduce(DataFrame.unionByName, found)).join(totals, "lang").select(
+    return _ranked(reduce(DataFrame.unionByName, found)).join(F.broadcast(totals), "lang").select(
         "lang", "rank", "phrase", "a", "l", "r", F.col("n_words").alias("n"), "score")
