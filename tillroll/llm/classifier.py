@@ -210,7 +210,8 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, learnable: Column,
     labelled = labels.where(learnable & F.col("quality").isin(0, 1)).select(
         "doc_id", F.col("quality").cast("long").alias("label")).where("doc_id is not null")
     sample, counts = _sampled(labelled, per_label)
-    rows = docs.select("doc_id", "text").where("text is not null").join(sample, "doc_id") \
+    # The sample is small at any size of the corpus, so the texts need not be shuffled.
+    rows = docs.select("doc_id", "text").where("text is not null").join(F.broadcast(sample), "doc_id") \
         .select(F.col("doc_id").cast("long"), "label", "text") \
         .mapInArrow(features, "doc_id long, label long, features array<double>").toArrow()
     rows = sorted(rows.to_pylist(), key=lambda r: (r["doc_id"], r["label"], r["features"]))
