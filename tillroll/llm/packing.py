@@ -10,13 +10,15 @@ are rounded down, the remainders they call for are placed, and those left over
 are packed greedily: cut to fill the gaps, then laid end to end.
 
 Packing inside the tasks needs no shuffle, so no document, source or length
-can overload a task, and a lost task is simply packed again.
+can overload a task, and a lost task is simply packed again.  Only what a task has
+left over in the end, less than a window, is packed with that of other tasks.
 """
 
 from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import lru_cache
 from itertools import accumulate
 
@@ -24,6 +26,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillroll.llm.columns import text_bytes, text_portions
+from tillroll.llm.staging import staged
+from tillroll.llm.tokens import byte_class, run_hashes, runs
 
 WINDOW = 2048
 END_OF_DOCUMENT = 1
@@ -35,8 +42,12 @@ LENGTH_STEP = 16
 BATCH_DOCUMENTS = 8192
 BATCH_TOKENS = 8_000_000
 
-# Words whose ids a worker remembers (about 200 bytes each).
-REMEMBERED_WORDS = 700_000
+# Texts are tokenised in portions of about this many bytes, and a worker remembers up
+# to so many bytes of words and their ids.
+PORTION_BYTES = 4 << 20
+REMEMBERED_BYTES = 20 << 20
+
+WORD = ~byte_class(b" \t\n")
 
 # Splits a run of words inside one tokenizer call; a word that holds it is
 # tokenised on its own.
@@ -45,12 +56,20 @@ WORD_MARK = "\x7f"
 PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
           "sequence_id long, offset long")
 
+# What a task can't pack has no sequence yet, but its ids and the number of the task.
+PACKED = f"{PIECES}, ids binary, task long"
+
+# What so many tasks leave over, under a window each, is packed together.
+TASKS_TOGETHER = 1024
+
 
 class WordTokenizer:
-    """Token ids of texts, as little-endian unsigned 32-bit integers.
+    """Token ids of whole columns of texts.
 
     Works for tokenizers that drop white space before they look at words: the
-    ids of a text are then those of its words in turn, and words repeat.
+    ids of a text are then those of its words in turn, and words repeat.  Each
+    distinct word of a column is tokenised once, and the ids of the first words
+    seen are remembered.  Words are told apart by 64-bit hashes.
     """
 
     def __init__(self, definition: str):
@@ -58,44 +77,64 @@ class WordTokenizer:
 
         self._tokenizer = Tokenizer.from_str(definition)
         (self._mark,) = self._tokenizer.encode(WORD_MARK, add_special_tokens=False).ids
-        self._ids: dict[str, bytes] = {"": b""}
+        self._hashes = np.empty(0, dtype=np.uint64)
+        self._ids, self._first = np.empty(0, dtype="<u4"), np.zeros(1, dtype=np.int64)
 
-    def _encode_words(self, words: list[str]) -> dict[str, bytes]:
+    def _encode_words(self, words: list[str]) -> list[np.ndarray]:
         encode = self._tokenizer.encode_batch_fast
-        alone = [w for w in words if WORD_MARK in w]
-        found = {w: np.array(e.ids, dtype="<u4").tobytes()
-                 for w, e in zip(alone, encode(alone, add_special_tokens=False))}
-        rest = [w for w in words if WORD_MARK not in w]
-        runs = [rest[i:i + 1000] for i in range(0, len(rest), 1000)]
-        joined = [f" {WORD_MARK} ".join(run) for run in runs]
-        for run, encoded in zip(runs, encode(joined, add_special_tokens=False)):
+        runs_of_words = [words[i:i + 1000] for i in range(0, len(words), 1000)]
+        joined = [f" {WORD_MARK} ".join(["" if WORD_MARK in w else w for w in run]) for run in runs_of_words]
+        found = []
+        for encoded in encode(joined, add_special_tokens=False):
             ids = np.array(encoded.ids, dtype="<u4")
-            ends = [*np.flatnonzero(ids == self._mark).tolist(), len(ids)]
-            start = 0
-            for word, end in zip(run, ends, strict=True):
-                found[word] = ids[start:end].tobytes()
-                start = end + 1
+            ends = np.flatnonzero(ids == self._mark)
+            found += [part[1:] if i else part for i, part in enumerate(np.split(ids, ends))]
+        alone = [i for i, w in enumerate(words) if WORD_MARK in w]
+        for i, encoded in zip(alone, encode([words[i] for i in alone], add_special_tokens=False)):
+            found[i] = np.array(encoded.ids, dtype="<u4")
         return found
 
-    def __call__(self, text: str) -> bytes:
-        words = text.replace("\n", " ").replace("\t", " ").split(" ")
-        ids = self._ids
-        new = {w for w in words if w not in ids}
-        if new:
-            found = self._encode_words(list(new))
-            if len(ids) < REMEMBERED_WORDS:
-                ids.update(found)
-            else:
-                ids = {w: found[w] if w in new else ids[w] for w in words}
-        return b"".join([ids[w] for w in words])
-
-
-@lru_cache(maxsize=2)
+    def _with(self, hashes: np.ndarray, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The remembered words and these ones: sorted hashes, all ids, and where those
+        of each word begin and end."""
+        found = self._encode_words(words)
+        many = np.concatenate([np.diff(self._first), np.array([len(ids) for ids in found], dtype=np.int64)])
+        ids = np.concatenate([self._ids, *found])
+        hashes = np.concatenate([self._hashes, hashes])
+        order = np.argsort(hashes)
+        places = _ranges((np.cumsum(many) - many)[order], many[order])
+        return hashes[order], ids[places], np.append(0, np.cumsum(many[order]))
+
+    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row and the offsets of the texts in them."""
+        data, offsets = text_bytes(texts)
+        starts, ends = runs(WORD[data], offsets)
+        distinct, first, word = np.unique(run_hashes(data, starts, ends), return_index=True, return_inverse=True)
+        known, ids, begin = self._hashes, self._ids, self._first
+        new = np.flatnonzero(~np.isin(distinct, known, assume_unique=True))
+        if len(new):
+            buffer = data.tobytes()
+            words = [buffer[a:b].decode() for a, b in zip(starts[first[new]].tolist(), ends[first[new]].tolist())]
+            known, ids, begin = self._with(distinct[new], words)
+            if ids.nbytes + known.nbytes + begin.nbytes <= REMEMBERED_BYTES:
+                self._hashes, self._ids, self._first = known, ids, begin
+        place = np.searchsorted(known, distinct)[word]
+        many = begin[place + 1] - begin[place] if len(place) else np.empty(0, dtype=np.int64)
+        ends_of_words = np.append(0, np.cumsum(many))
+        return ids[_ranges(begin[place], many)], ends_of_words[np.searchsorted(starts, offsets)]
+
+
+@lru_cache(maxsize=1)
 def word_tokenizer(definition: str) -> WordTokenizer:
     """One tokenizer a Python worker, kept from task to task with its words."""
     return WordTokenizer(definition)
 
 
+def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The numbers from each start on, as many as its length, in a row."""
+    return np.arange(lengths.sum()) + np.repeat(starts - np.cumsum(lengths) + lengths, lengths)
+
+
 @lru_cache(maxsize=4)
 def fill_patterns(bins: int) -> np.ndarray:
     """Every combination of one to three bin numbers that adds up to ``bins``,
@@ -124,14 +163,16 @@ def non_negative_least_squares(a: np.ndarray, b: np.ndarray, steps: int = 400) -
     return x
 
 
+Piece = tuple[int, int, int]
+
+
 def plan_windows(lengths: np.ndarray, window: int = WINDOW,
-                 step: int = LENGTH_STEP) -> list[list[tuple[int, int, int]]]:
-    """Sequences that hold documents of these ``lengths`` whole or in pieces.
+                 step: int = LENGTH_STEP) -> tuple[list[list[Piece]], list[Piece]]:
+    """Full sequences that hold documents of these ``lengths`` whole or in pieces.
 
-    Returns a list of sequences, each a list of pieces (document, start,
-    length) laid end to end; every token lies in exactly one piece.  All
-    sequences are full but for a few, which lack under a step for each piece
-    or have a power of two as their length.
+    Returns a list of sequences, each a list of pieces (document, start, length)
+    laid end to end, and the pieces left over, which together don't fill another
+    sequence.  Every token lies in exactly one piece.
     """
     sequences = [[(doc, at, window)] for doc, n in enumerate(lengths.tolist())
                  for at in range(0, n - window + 1, window)]
@@ -155,39 +196,85 @@ def plan_windows(lengths: np.ndarray, window: int = WINDOW,
     rest = [remainder(doc) for docs in by_bin.values() for doc in docs]
     rest.sort(key=lambda piece: piece[2])
 
-    def fill(sequence: list, room: int) -> None:
-        """Move up to ``room`` tokens from the longest leftover remainders."""
-        while room and rest:
-            doc, start, length = rest.pop()
-            taken = min(room, length)
-            sequence.append((doc, start, taken))
-            if taken < length:
-                rest.append((doc, start + taken, length - taken))
-            room -= taken
-
-    for sequence in open_sequences:
-        fill(sequence, window - sum(piece[2] for piece in sequence))
+    spare = sum(piece[2] for piece in rest)
+    while open_sequences:
+        sequence = open_sequences.pop()
+        room = window - sum(piece[2] for piece in sequence)
+        while spare < room and open_sequences:  # take another sequence apart to fill this one
+            spare += sum(piece[2] for piece in open_sequences[0])
+            rest += open_sequences.pop(0)
+        if spare < room:
+            rest += sequence
+            spare += window - room
+            break
+        _fill(sequence, room, rest)
+        spare -= room
         sequences.append(sequence)
-    tokens = sum(piece[2] for piece in rest)
+    for _ in range(spare // window):
+        sequences.append([])
+        _fill(sequences[-1], window, rest)
+    return sequences, rest
+
+
+def _fill(sequence: list[Piece], room: int, rest: list[Piece]) -> None:
+    """Move up to ``room`` tokens from the last of the ``rest`` to a sequence."""
+    while room and rest:
+        doc, start, length = rest.pop()
+        taken = min(room, length)
+        sequence.append((doc, start, taken))
+        if taken < length:
+            rest.append((doc, start + taken, length - taken))
+        room -= taken
+
+
+def falling_sequences(rest: list[Piece], window: int = WINDOW) -> list[list[Piece]]:
+    """The last pieces of all, in sequences of falling powers of two, without padding."""
+    sequences, tokens = [], sum(piece[2] for piece in rest)
     while tokens:
         size = min(window, 1 << (tokens.bit_length() - 1))
         sequences.append([])
-        fill(sequences[-1], size)
+        _fill(sequences[-1], size, rest)
         tokens -= size
     return sequences
 
 
-def _pieces(batch: list[tuple[int | None, bytes]], first_sequence: int, window: int) -> pa.RecordBatch:
-    lengths = np.array([len(ids) // 4 for _, ids in batch])
+@dataclass(frozen=True)
+class Stretch:
+    """A run of a document's token ids, and the tokens before it and in all."""
+
+    doc_id: int | None
+    start: int
+    doc_tokens: int
+    ids: bytes
+
+    def part(self, start: int, length: int) -> Stretch:
+        return Stretch(self.doc_id, self.start + start, self.doc_tokens, self.ids[4 * start:4 * (start + length)])
+
+    def row(self) -> tuple:
+        return self.doc_id, self.start, len(self.ids) // 4, zlib.crc32(self.ids), self.doc_tokens
+
+
+def _plan(stretches: list[Stretch], window: int) -> tuple[list[list[Stretch]], list[Stretch]]:
+    """Full sequences of parts of the stretches, and the parts left over."""
+    sequences, rest = plan_windows(np.array([len(s.ids) // 4 for s in stretches], dtype=np.int64), window)
+    return ([[stretches[i].part(start, length) for i, start, length in sequence] for sequence in sequences],
+            [stretches[i].part(start, length) for i, start, length in rest])
+
+
+def _rows(sequences: list[list[Stretch]], first: int) -> list[tuple]:
+    """A row per piece, sequences numbered from ``first`` on."""
     rows = []
-    for number, sequence in enumerate(plan_windows(lengths, window), first_sequence):
-        offsets = accumulate((piece[2] for piece in sequence), initial=0)
-        for (doc, start, length), offset in zip(sequence, offsets):
-            doc_id, ids = batch[doc]
-            crc = zlib.crc32(memoryview(ids)[4 * start:4 * (start + length)])
-            rows.append((doc_id, start, length, crc, len(ids) // 4, number, offset))
-    names = [column.split()[0] for column in PIECES.split(", ")]
-    return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)], names)
+    for number, sequence in enumerate(sequences, first):
+        offsets = accumulate((len(piece.ids) // 4 for piece in sequence), initial=0)
+        rows += [(*piece.row(), number, offset) for piece, offset in zip(sequence, offsets)]
+    return rows
+
+
+def _table(rows: list[tuple], schema: str) -> pa.Table:
+    names, kinds = zip(*[column.split() for column in schema.split(", ")])
+    kinds = [pa.binary() if kind == "binary" else pa.int64() for kind in kinds]
+    columns = zip(*rows) if rows else [[]] * len(names)
+    return pa.Table.from_arrays([pa.array(c, kind) for c, kind in zip(columns, kinds)], list(names))
 
 
 def pack_documents(docs: DataFrame, definition: str, window: int = WINDOW) -> DataFrame:
@@ -197,7 +284,8 @@ def pack_documents(docs: DataFrame, definition: str, window: int = WINDOW) -> Da
     One row per piece: its document, the tokens of the document before it
     (``start``), its ``length``, a checksum of its ids, the document's tokens,
     and the sequence and offset where it lies.  A document's tokens are those
-    of its text and one end mark.
+    of its text and one end mark.  All sequences are full but for a few of
+    falling powers of two, once for a thousand tasks.
 
     A null or empty text is a document of the end mark alone.  Rows that repeat
     an id are packed as documents of their own; a null id stays null.  No rows
@@ -208,18 +296,34 @@ def pack_documents(docs: DataFrame, definition: str, window: int = WINDOW) -> Da
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenize = word_tokenizer(shared.value)
         end = np.array([END_OF_DOCUMENT], dtype="<u4").tobytes()
-        sequence = TaskContext.get().partitionId() << 40
+        task = TaskContext.get().partitionId()
+        sequence = task << 40
         waiting, size = [], 0
         for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = tokenize(text.as_py() or "") + end
-                waiting.append((doc_id, ids))
-                size += len(ids) // 4
-                if len(waiting) == BATCH_DOCUMENTS or size >= BATCH_TOKENS:
-                    yield (packed := _pieces(waiting, sequence, window))
-                    sequence = packed.column("sequence_id")[-1].as_py() + 1
-                    waiting, size = [], 0
-        if waiting:
-            yield _pieces(waiting, sequence, window)
-
-    return docs.select("doc_id", "text").mapInArrow(pack, PIECES)
+            doc_ids = batch.column(0).to_pylist()
+            for first, portion in text_portions(batch.column(1), PORTION_BYTES):
+                ids, offsets = tokenize(portion)
+                for doc_id, a, b in zip(doc_ids[first:first + len(portion)], offsets[:-1].tolist(), offsets[1:].tolist()):
+                    waiting.append(Stretch(doc_id, 0, b - a + 1, ids[a:b].tobytes() + end))
+                    size += b - a + 1
+                    if len(waiting) >= BATCH_DOCUMENTS or size >= BATCH_TOKENS:
+                        packed, waiting = _plan(waiting, window)
+                        size = sum(len(s.ids) // 4 for s in waiting)
+                        yield from _table([(*row, None, None) for row in _rows(packed, sequence)], PACKED).to_batches()
+                        sequence += len(packed)
+        packed, waiting = _plan(waiting, window)
+        yield from _table([(*row, None, None) for row in _rows(packed, sequence)]
+                          + [(*s.row(), None, None, s.ids, task) for s in waiting], PACKED).to_batches()
+
+    def pack_rest(group: tuple, rest: pa.Table) -> pa.Table:
+        rows = sorted(rest.select(["doc_id", "start", "doc_tokens", "ids"]).to_pylist(),
+                      key=lambda r: (r["doc_id"] is None, r["doc_id"], r["start"], r["ids"]))
+        stretches = [Stretch(**row) for row in rows]
+        packed, waiting = _plan(stretches, window)
+        last = falling_sequences([(i, 0, len(s.ids) // 4) for i, s in enumerate(waiting)], window)
+        packed += [[waiting[i].part(start, length) for i, start, length in sequence] for sequence in last]
+        return _table(_rows(packed, (1 << 62) + (group[0].as_py() << 32)), PIECES)
+
+    pieces = staged(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(pack, PACKED), "pieces")
+    rest = pieces.where("task is not null").groupBy((F.col("task") / TASKS_TOGETHER).cast("long").alias("tasks"))
+    return pieces.where("task is null").drop("ids", "task").unionByName(rest.applyInArrow(pack_rest, PIECES))

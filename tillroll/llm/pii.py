@@ -30,8 +30,9 @@ CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 DIGITS = re.compile(r"[0-9]+")
 LOGIN = re.compile(r"[^\s/?#@]+@[A-Za-z0-9.-]+")
-ACCOUNT = re.compile(r"[A-Za-z]*\.?\x20?(?:no|nr|number|id)?[.:#]?\x20?"
-                     r"((?:[A-Z]{2}[0-9]{2})?(?:\x20?[0-9A-Z]{2,4}){2,8})(?![0-9A-Za-z])")
+CUE_END = re.compile(r"[a-z]*\.?\x20?(?:number|no|nr|id)?[.:#]?\x20?", re.IGNORECASE)
+IBAN = re.compile(r"[A-Z]{2}[0-9]{2}(?:\x20?[0-9A-Z]){11,30}")
+ACCOUNT = re.compile(r"[0-9A-Z]{2,4}(?:\x20?[0-9A-Z]{2,4}){1,8}(?![0-9A-Za-z])")
 
 SPANS = ArrayType(StructType().add("kind", StringType()).add("start", IntegerType())
                   .add("end", IntegerType()))
@@ -57,6 +58,18 @@ def luhn_valid(digits: str) -> bool:
     return (sum(map(int, digits[-1::-2])) + sum(d - 9 if d > 9 else d for d in doubled)) % 10 == 0
 
 
+def iban_end(text: str, start: int) -> int | None:
+    """Where the longest international account number from ``start`` on ends whose check
+    digits are right and which no letter or digit follows; None if there is none."""
+    found = IBAN.match(text, start)
+    for end in range(found.end(), start + 14, -1) if found else ():
+        if text[end - 1] != " " and not text[end:end + 1].isalnum():
+            number = text[start:end].replace(" ", "")
+            if len(number) >= 15 and int("".join(str(int(c, 36)) for c in number[4:] + number[:4])) % 97 == 1:
+                return end
+    return None
+
+
 def _only_digits(text: str) -> str:
     return "".join(DIGITS.findall(text))
 
@@ -103,8 +116,12 @@ def personal_spans(text: str) -> list[tuple[str, int, int]]:
         elif anchor in SCHEMES:
             if at >= done["login"] and (login := LOGIN.match(text, last + 1)):
                 add("login", last + 1, login.end())
-        elif at >= done["account"] and (account := ACCOUNT.match(text, last + 1)):
-            add("account", account.start(1), account.end(1), len(_only_digits(account[1])) >= 6)
+        elif at >= done["account"]:
+            start = CUE_END.match(text, last + 1).end()
+            if end := iban_end(text, start):
+                add("account", start, end)
+            elif (account := ACCOUNT.match(text, start)) and not IBAN.match(text, start):
+                add("account", start, account.end(), anchor.lower() != "iban" and len(_only_digits(account[0])) >= 6)
     spans.sort(key=lambda s: (s[1], KINDS.index(s[0])))
     return spans
 

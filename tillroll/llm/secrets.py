@@ -9,6 +9,8 @@ matches count as secrets only if their ownership makes them look live.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,6 +40,25 @@ KINDS = BASE_KINDS | WIDER_KINDS
 REDACTED = "[SECRET]"
 
 
+# Long lists are worked on in parts of this length, since every step of an aggregate
+# copies what it has gathered.
+PART = 256
+
+
+def _parts(values: Column) -> Column:
+    """An array that isn't empty, in parts."""
+    return F.transform(F.sequence(F.lit(0), F.floor((F.size(values) - 1) / PART).cast("int")),
+                       lambda part: F.slice(values, part * PART + 1, PART))
+
+
+def _before(parts: Column, after: Callable[[Column, Column], Column]) -> Column:
+    """A running number before each part, from 0; ``after`` takes it past a part."""
+    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("before"))
+    return F.aggregate(parts, start, lambda sums, part: F.struct(
+        after(sums["at"], part).alias("at"), F.array_append(sums["before"], sums["at"]).alias("before")),
+        lambda sums: sums["before"])
+
+
 def _placed(text: Column, kind: str, rank: int) -> Column:
     """Matches of a kind that are long enough, with start and end.
 
@@ -46,19 +67,25 @@ def _placed(text: Column, kind: str, rank: int) -> Column:
     """
     pattern, group, least = KINDS[kind]
     matches, gaps = F.col(f"matches_{kind}"), F.split(text, pattern, -1)
-    paired = F.arrays_zip(F.slice(gaps, 1, F.size(matches)).alias("gap"), matches.alias("match"))
+    paired = F.arrays_zip(F.transform(F.slice(gaps, 1, F.size(matches)), F.length).alias("gap"), matches.alias("match"))
     none = F.array().cast("array<struct<start:int,rank:int,end:int,kind:string,value:string>>")
 
     def placed(sums: Column, pair: Column) -> Column:
-        start = sums["at"] + F.length(pair["gap"])
+        start = sums["at"] + pair["gap"]
         end = start + F.length(pair["match"])
         span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"),
                         F.lit(kind).alias("kind"),
                         F.regexp_extract(pair["match"], pattern, group).alias("value"))
         return F.struct(end.alias("at"), F.array_append(sums["spans"], span).alias("spans"))
 
-    spans = F.aggregate(paired, F.struct(F.lit(0).alias("at"), none.alias("spans")), placed,
-                        lambda sums: sums["spans"])
+    def past(at: Column, part: Column) -> Column:
+        return F.aggregate(part, at, lambda n, pair: n + pair["gap"] + F.length(pair["match"]))
+
+    parts = _parts(paired)
+    spans = F.flatten(F.transform(
+        F.arrays_zip(parts.alias("pairs"), _before(parts, past).alias("at")),
+        lambda part: F.aggregate(part["pairs"], F.struct(part["at"].alias("at"), none.alias("spans")), placed,
+                                 lambda sums: sums["spans"])))
     return F.when(F.size(matches) > 0, F.filter(spans, lambda s: F.length(s["value"]) >= least)) \
         .otherwise(none)
 
@@ -141,15 +168,27 @@ def redact_live_secrets(docs: DataFrame) -> DataFrame:
 
 
 def _redacted(text: Column, spans: Column) -> Column:
-    """``text`` with each run of overlapping ``spans`` replaced once."""
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("done"))
-
-    def replace(sums: Column, span: Column) -> Column:
-        before = F.substring(text, sums["at"] + 1, span["start"] - sums["at"])
-        return F.struct(
-            F.greatest(sums["at"], span["end"]).alias("at"),
-            F.when(span["start"] >= sums["at"], F.concat(sums["done"], before, F.lit(REDACTED)))
-            .otherwise(sums["done"]).alias("done"))
-
-    return F.aggregate(spans, start, replace,
-                       lambda sums: F.concat(sums["done"], F.substring(text, sums["at"] + 1, F.length(text))))
+    """``text`` with each run of overlapping ``spans``, of which there are some, replaced once."""
+    def past(at: Column, part: Column) -> Column:
+        return F.greatest(at, F.array_max(F.transform(part, lambda span: span["end"])))
+
+    def own_text(part: Column) -> Column:
+        own = F.substring(text, part["at"] + 1, past(part["at"], part["spans"]) - part["at"])
+        return F.struct(own.alias("text"), part["at"].alias("first"), part["spans"].alias("spans"))
+
+    def replaced(part: Column) -> Column:
+        def replace(sums: Column, span: Column) -> Column:
+            before = F.substring(part["text"], sums["at"] - part["first"] + 1, span["start"] - sums["at"])
+            return F.struct(
+                F.greatest(sums["at"], span["end"]).alias("at"),
+                F.when(span["start"] >= sums["at"], F.concat(sums["done"], before, F.lit(REDACTED)))
+                .otherwise(sums["done"]).alias("done"))
+
+        return F.aggregate(part["spans"], F.struct(part["first"].alias("at"), F.lit("").alias("done")), replace,
+                           lambda sums: sums["done"])
+
+    parts = _parts(spans)
+    texts = F.transform(F.arrays_zip(parts.alias("spans"), _before(parts, past).alias("at")), own_text)
+    done = F.transform(texts, replaced)
+    end = F.array_max(F.transform(spans, lambda span: span["end"]))
+    return F.concat(F.array_join(done, ""), F.substring(text, end + 1, F.length(text)))
