@@ -44,9 +44,12 @@ BATCH_TOKENS = 8_000_000
 
 # Texts are tokenised in portions of about this many bytes, and a worker remembers up
 # to so many bytes of words and their ids.
-PORTION_BYTES = 4 << 20
+PORTION_BYTES = 2 << 20
 REMEMBERED_BYTES = 20 << 20
 
+# Words given to the tokenizer at a time, in runs of a thousand.
+WORDS_AT_ONCE = 16_000
+
 WORD = ~byte_class(b" \t\n")
 
 # Splits a run of words inside one tokenizer call; a word that holds it is
@@ -82,13 +85,14 @@ class WordTokenizer:
 
     def _encode_words(self, words: list[str]) -> list[np.ndarray]:
         encode = self._tokenizer.encode_batch_fast
-        runs_of_words = [words[i:i + 1000] for i in range(0, len(words), 1000)]
-        joined = [f" {WORD_MARK} ".join(["" if WORD_MARK in w else w for w in run]) for run in runs_of_words]
         found = []
-        for encoded in encode(joined, add_special_tokens=False):
-            ids = np.array(encoded.ids, dtype="<u4")
-            ends = np.flatnonzero(ids == self._mark)
-            found += [part[1:] if i else part for i, part in enumerate(np.split(ids, ends))]
+        for first in range(0, len(words), WORDS_AT_ONCE):
+            joined = [f" {WORD_MARK} ".join(["" if WORD_MARK in w else w for w in words[i:i + 1000]])
+                      for i in range(first, min(len(words), first + WORDS_AT_ONCE), 1000)]
+            for encoded in encode(joined, add_special_tokens=False):
+                ids = np.array(encoded.ids, dtype="<u4")
+                ends = np.flatnonzero(ids == self._mark)
+                found += [part[1:] if i else part for i, part in enumerate(np.split(ids, ends))]
         alone = [i for i, w in enumerate(words) if WORD_MARK in w]
         for i, encoded in zip(alone, encode([words[i] for i in alone], add_special_tokens=False)):
             found[i] = np.array(encoded.ids, dtype="<u4")
