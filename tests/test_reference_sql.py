@@ -72,13 +72,19 @@ CASES = {
     "sales_reports": sql.REPORT_MANIFEST,
     "association_rules": sql.ASSOCIATION_RULES,
     "monthly_item_entries": sql.MONTHLY_ITEM_ENTRIES,
+    "reconcile_load": sql.RECONCILED_LINES,
+    "next_visit_rules": sql.NEXT_VISIT_RULES,
+    "customer_recency": sql.CUSTOMER_RECENCY,
+    "customer_retention": sql.CUSTOMER_RETENTION,
+    "weekend_share_by_category": sql.WEEKEND_SHARE_BY_CATEGORY,
 }
 
 # The odd tables carry nulls, repeated rows and repeated keys.
 ODD_CASES = ["clean_raw_sales", "load_rejects", "build_fact_sales", "build_dim_products",
              "customer_baskets", "pair_counts", "top_pairs", "monthly_top_item",
              "customer_totals", "primary_key_violations", "foreign_key_violations",
-             "warehouse_integrity_check", "profile_values", "profile_describe"]
+             "warehouse_integrity_check", "profile_values", "profile_describe", "reconcile_load",
+             "next_visit_rules", "customer_recency", "customer_retention", "weekend_share_by_category"]
 
 
 @pytest.fixture(scope="module")

@@ -15,7 +15,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.operators.baskets import date_attributes, left_lookup, location_names, date_product_join
+from tillroll.operators.baskets import date_attributes, date_product_join, left_lookup, location_names, star_join
 from tillroll.operators.stats import describe_columns
 from tillroll.sources.warehouse import StarSchema
 
@@ -181,3 +181,14 @@ def monthly_item_entries(wh: StarSchema) -> DataFrame:
     rows = date_product_join(wh).filter(F.col("month_name").isNotNull())
     return rows.select("month_name", "trans_date", F.col("id").alias("fact_id"),
                        F.col("prod_name").alias("item"))
+
+
+def weekend_share_by_category(wh: StarSchema) -> DataFrame:
+    """Revenue per fiscal year and category, what of it was sold on weekends, and the share;
+    facts without a fiscal year or category are left out."""
+    rows = star_join(wh).where("fy is not null and category is not null")
+    weekend = F.sum(F.when(F.col("is_weekend"), F.col("total_spent")))
+    sums = rows.groupBy("fy", "category").agg(
+        F.coalesce(F.sum("total_spent").cast("double"), F.lit(0.0)).alias("total_sales"),
+        F.coalesce(weekend.cast("double"), F.lit(0.0)).alias("weekend_sales"))
+    return sums.withColumn("weekend_share", F.when(F.col("total_sales") != 0, F.col("weekend_sales") / F.col("total_sales")))

@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import baskets, cleaning, profiling, reports, warehouse
+from tillroll.operators import (baskets, cleaning, forecast, profiling, reconcile, reports, segments, visits,
+                                warehouse)
 from tillroll.plans import pipelines
 from tillroll.schema import FACT_SALES, LINE_NO
 from tillroll.session import scratch_path
@@ -443,3 +444,41 @@ def quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def monthly_item_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly item lists in long form: month, day, fact id, item."""
     return reports.monthly_item_entries(_star(spark, tables_dir))
+
+
+def weekend_share_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The weekend's share of revenue per fiscal year and category."""
+    return reports.weekend_share_by_category(_star(spark, tables_dir))
+
+
+def reconcile_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sale lines that the raw export and the stored warehouse don't hold equally often."""
+    return reconcile.line_differences(reconcile.expected_lines(_accepted(spark, tables_dir)),
+                                      reconcile.stored_lines(_star(spark, tables_dir)))
+
+
+# Customers and demand.
+
+def next_visit_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What customers buy on the visit after buying an item."""
+    return visits.next_visit_rules(_star(spark, tables_dir), scratch_path(spark, "visits"))
+
+
+def customer_recency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days since each customer's last basket, and baskets of the last 90 days."""
+    return visits.customer_recency(_star(spark, tables_dir))
+
+
+def customer_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many of each month's new customers come back in later months."""
+    return visits.customer_retention(_star(spark, tables_dir).facts)
+
+
+def customer_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers in five segments by recency, frequency and value."""
+    return segments.customer_segments(_star(spark, tables_dir), scratch_path(spark, "segments"))
+
+
+def demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly units of every item for the next four weeks, and for the last four as a test."""
+    return forecast.demand_forecast(_star(spark, tables_dir), scratch_path(spark, "forecast"))

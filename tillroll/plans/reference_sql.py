@@ -525,3 +525,74 @@ CROSS JOIN basket_count c"""
 
 MONTHLY_ITEM_ENTRIES = (f"WITH {_DATE_PRODUCT_JOIN} SELECT month_name, trans_date, id AS fact_id, "
                         "prod_name AS item FROM dp WHERE month_name IS NOT NULL")
+
+RECONCILED_LINES = f"""WITH {_STAR},
+expected AS (
+  SELECT customer_id AS cust_id, transaction_date AS trans_date, item, location,
+         CAST(trunc(quantity) AS INTEGER) AS quantity, CAST(price_per_unit AS DECIMAL(28,10)) AS price_per_unit,
+         CAST(total_spent AS DECIMAL(28,10)) AS total_spent
+  FROM accepted
+),
+stored AS (
+  SELECT lower(trim(f.cust_id, {_WHITESPACE})) AS cust_id, f.trans_date,
+         lower(trim(p.prod_name, {_WHITESPACE})) AS item, lower(trim(l.name, {_WHITESPACE})) AS location,
+         f.quantity, f.price_per_unit, f.total_spent
+  FROM wh_fact_sales f LEFT JOIN wh_products p ON f.prod_id = p.id LEFT JOIN wh_locations l ON f.loc_id = l.id
+)
+SELECT cust_id, trans_date, item, location, quantity, price_per_unit, total_spent,
+       CAST(sum(e) AS BIGINT) AS n_expected, CAST(sum(1 - e) AS BIGINT) AS n_stored
+FROM (SELECT *, 1 AS e FROM expected UNION ALL SELECT *, 0 FROM stored)
+GROUP BY ALL HAVING sum(e) <> sum(1 - e)"""
+
+NEXT_VISIT_RULES = """WITH visits AS (
+  SELECT cust_id, trans_date, lead(trans_date) OVER (PARTITION BY cust_id ORDER BY trans_date) AS next_date
+  FROM (SELECT DISTINCT cust_id, trans_date FROM wh_fact_sales WHERE cust_id IS NOT NULL AND trans_date IS NOT NULL)
+),
+bought AS (
+  SELECT DISTINCT f.cust_id, f.trans_date, p.prod_name AS item
+  FROM wh_fact_sales f JOIN wh_products p ON f.prod_id = p.id WHERE p.prod_name IS NOT NULL
+),
+steps AS (SELECT * FROM visits WHERE next_date IS NOT NULL),
+first_items AS (SELECT s.*, b.item FROM steps s JOIN bought b ON s.cust_id = b.cust_id AND s.trans_date = b.trans_date),
+next_items AS (SELECT s.*, b.item FROM steps s JOIN bought b ON s.cust_id = b.cust_id AND s.next_date = b.trans_date),
+pairs AS (
+  SELECT a.item, b.item AS next_item, CAST(count(*) AS BIGINT) AS n_steps
+  FROM first_items a JOIN next_items b ON a.cust_id = b.cust_id AND a.trans_date = b.trans_date
+  GROUP BY ALL HAVING count(*) >= 3
+)
+SELECT p.item, p.next_item, n_steps, n_steps / (SELECT count(*) FROM steps) AS support, n_steps / a.n AS confidence,
+       n_steps / a.n / (b.n / (SELECT count(*) FROM steps)) AS lift
+FROM pairs p
+JOIN (SELECT item, count(*) AS n FROM first_items GROUP BY item) a ON p.item = a.item
+JOIN (SELECT item, count(*) AS n FROM next_items GROUP BY item) b ON p.next_item = b.item"""
+
+CUSTOMER_RECENCY = f"""WITH {_STORED_BASKETS}, last AS (SELECT max(trans_date) AS day FROM wh_fact_sales)
+SELECT cust_id, max(trans_date) AS last_date, CAST(day - max(trans_date) AS INTEGER) AS days_since_last,
+       CAST(count(*) FILTER (WHERE day - trans_date < 90) AS BIGINT) AS n_baskets_90d
+FROM baskets, last WHERE cust_id IS NOT NULL GROUP BY cust_id, day"""
+
+CUSTOMER_RETENTION = """WITH used AS (
+  SELECT cust_id, CAST(date_trunc('month', trans_date) AS DATE) AS month, total_spent
+  FROM wh_fact_sales WHERE cust_id IS NOT NULL AND trans_date IS NOT NULL
+),
+cohorts AS (SELECT cust_id, min(month) AS cohort_month FROM used GROUP BY cust_id),
+every_month AS (
+  SELECT cohort_month, count(*) AS n_customers,
+         unnest(range(0, date_diff('month', cohort_month, (SELECT max(month) FROM used)) + 1)) AS months_since
+  FROM cohorts GROUP BY cohort_month
+),
+active AS (
+  SELECT cohort_month, date_diff('month', cohort_month, month) AS months_since,
+         count(DISTINCT cust_id) AS n_active, sum(total_spent) AS spent
+  FROM used JOIN cohorts USING (cust_id) GROUP BY ALL
+)
+SELECT cohort_month, CAST(months_since AS INTEGER) AS months_since, n_customers, coalesce(n_active, 0) AS n_active,
+       coalesce(n_active, 0) / n_customers AS retention, CAST(coalesce(spent, 0) AS DOUBLE) AS total_sales
+FROM every_month LEFT JOIN active USING (cohort_month, months_since)"""
+
+WEEKEND_SHARE_BY_CATEGORY = f"""WITH {_STAR_JOIN}
+SELECT fy, category, CAST(coalesce(sum(total_spent), 0) AS DOUBLE) AS total_sales,
+       CAST(coalesce(sum(total_spent) FILTER (WHERE is_weekend), 0) AS DOUBLE) AS weekend_sales,
+       CASE WHEN coalesce(sum(total_spent), 0) <> 0 THEN CAST(coalesce(sum(total_spent) FILTER (WHERE is_weekend), 0) AS DOUBLE)
+         / CAST(sum(total_spent) AS DOUBLE) END AS weekend_share
+FROM star WHERE fy IS NOT NULL AND category IS NOT NULL GROUP BY fy, category"""

@@ -85,3 +85,54 @@ def read_raw_sales_csv(spark: SparkSession, path: str, na_tokens: list[str] = NA
         *RAW_TEXT_COLUMNS,
     )
     return map_missing_tokens(numbered, na_tokens)
+
+
+# Columns that a CSV export may have in all; the eleven known ones may be any of them.
+WIDEST_EXPORT = 64
+
+
+def read_csv_exports(spark: SparkSession, path: str, na_tokens: list[str] = NA_TOKENS,
+                     headers: dict[str, str] = CSV_HEADERS) -> DataFrame:
+    """Read headed CSV exports whose columns may stand in another order in every file.
+
+    Returns ``file`` (its path), ``row_no`` (the record's place in the file, from 1) and
+    the eleven text columns exactly as written, missing-value tokens as null.  Values
+    may be quoted and hold line breaks; a quote inside is doubled.  Columns are found
+    by each file's own header and others are ignored.  A file without one of the
+    eleven headers fails the read; an empty file has no records.
+
+    A file is parsed by one task, since only its beginning tells which line breaks end
+    a record; many files are read side by side.
+    """
+    cells = [f"c{i}" for i in range(WIDEST_EXPORT)]
+    records = (spark.read.schema(", ".join(f"{c} string" for c in cells)).option("header", "false")
+               .option("escape", '"').option("multiLine", "true").option("recursiveFileLookup", "true").csv(path)
+               .select(F.array(*cells).alias("cells"), F.col("_metadata.file_path").alias("file"),
+                       F.monotonically_increasing_id().alias("seq")))
+    # A row per file.
+    firsts = records.groupBy("file").agg(F.min_by("cells", "seq").alias("header"), F.min("seq").alias("header_seq"))
+    lacking = firsts.withColumn("missing", F.array_except(F.array(*map(F.lit, headers)), "header")) \
+        .where(F.size("missing") > 0).select("file", "missing").first()
+    if lacking:
+        raise ValueError(f"{lacking['file']} lacks the headers {lacking['missing']}")
+    columns = [null_if_token(F.element_at("cells", F.array_position("header", F.lit(header)).cast("int")), na_tokens)
+               .alias(column) for header, column in headers.items()]
+    return records.join(firsts, "file").where("seq > header_seq").select(
+        "file", (F.col("seq") - F.col("header_seq")).alias("row_no"), *columns)
+
+
+# Lines that one file may have when rows are ordered by file and then by line.
+LINES_PER_FILE = 1 << 36
+
+
+def ordered_across_files(rows: DataFrame, file_order: list, line: str) -> DataFrame:
+    """Add ``line_no``, one position over several files that each count their own lines.
+
+    Rows are ordered by ``file_order`` and within a file by ``line``.  Only one row per
+    file is put in order.
+    """
+    key = F.struct(*file_order)
+    files = rows.select(key.alias("_file")).distinct() \
+        .select("_file", F.row_number().over(Window.orderBy("_file")).alias("_place"))
+    placed = rows.withColumn("_file", key).join(F.broadcast(files), "_file")
+    return placed.withColumn(LINE_NO, (F.col("_place") - 1) * F.lit(LINES_PER_FILE) + F.col(line)).drop("_file", "_place")
