@@ -2,12 +2,13 @@
 
 Rules name a host and the start of a path.  Where none fits, the host's place in
 the link graph decides.  Trust starts at hosts whose pages the rules allow and
-follows links, as personalised PageRank over host edges.  Distrust starts at hosts
+follows links, as personalised PageRank over host edges, and is measured against the
+PageRank that the host would have if all hosts were trusted.  Distrust starts at hosts
 whose pages they block and runs links backwards, to those who point there: it is the
 chance that a walk along links from a host ends at a blocked one.  It depends on where
 the host links to and not on how many others link there too, so a large link farm is
-distrusted like a single host.  A host is blocked when much distrust and less trust
-reach it.
+distrusted like a single host.  Both lie between 0 and 1.  A host is blocked when much
+distrust and less trust reach it.
 """
 
 from __future__ import annotations
@@ -32,6 +33,9 @@ ROUNDS_PER_STAGE = 4
 # only to such seeds has DAMPING.
 LEAST_DISTRUST = 0.4
 
+# A domain with more hosts below it is shared by owners who don't answer for each other.
+MOST_SUBDOMAINS = 50
+
 # Words that make a host a seed of distrust when a part of its name is one.
 BLOCKED_WORDS = ("ads", "adult", "bets", "casino", "gambling", "pills", "poker", "porn", "spam",
                  "warez", "xxx")
@@ -73,7 +77,8 @@ def host_edges(pages: DataFrame) -> DataFrame:
     """Distinct edges between hosts, ``source`` to ``target``.
 
     A host has an edge to every other host that its pages link to.  A host and
-    the domain right above it answer for each other and are joined both ways.
+    the domain right above it answer for each other and are joined both ways, unless
+    that domain has no pages itself, as with public suffixes, or very many hosts.
     """
     host = host_of(F.col("url"))
     links = pages.select(host.alias("source"), F.explode(F.array_distinct(F.regexp_extract_all(
@@ -82,14 +87,16 @@ def host_edges(pages: DataFrame) -> DataFrame:
     hosts = pages.select(host.alias("source")).distinct()
     above = hosts.where(F.size(F.split("source", r"\.")) > 2) \
         .select("source", F.regexp_extract("source", r"^[^.]*\.(.*)$", 1).alias("target"))
+    owned = above.groupBy("target").count().where(F.col("count") <= MOST_SUBDOMAINS) \
+        .join(hosts.withColumnRenamed("source", "target"), "target", "left_semi")
+    above = above.join(owned.select("target"), "target", "left_semi").select("source", "target")
     below = above.select(F.col("target").alias("source"), F.col("source").alias("target"))
     edges = links.unionByName(above).unionByName(below)
     return edges.where("source <> target and source <> '' and target <> ''").distinct()
 
 
 def host_standing(ruled: DataFrame, edges: DataFrame) -> DataFrame:
-    """``host``, ``trust`` and ``distrust`` after propagation over ``edges``.  A full seed
-    that stands alone has a score of 1.
+    """``host``, ``trust`` and ``distrust`` after propagation over ``edges``, from 0 to 1.
 
     A seed weighs the share of its host's pages that the rules allow or block; a
     blocked word in the host's name makes it a full seed of distrust.
@@ -102,10 +109,11 @@ def host_standing(ruled: DataFrame, edges: DataFrame) -> DataFrame:
     hosts = per_host.join(ends, "host", "full").na.fill(0.0)
     hosts = hosts.withColumn("distrust", F.when(named, F.lit(1.0)).otherwise(F.col("distrust")))
     seeds = staged(hosts.select("host", F.explode(F.create_map(
-        F.lit("trust"), "trust", F.lit("distrust"), "distrust")).alias("kind", "seed")), "host-seeds")
+        F.lit("trust"), "trust", F.lit("rank"), F.lit(1.0), F.lit("distrust"), "distrust")).alias("kind", "seed")), "host-seeds")
     # Either way, a link counts as its share of all links of the host that has it.
     shares = edges.join(edges.groupBy("source").agg(F.count(F.lit(1)).alias("fan")), "source")
-    flows = staged(shares.select(F.lit("trust").alias("kind"), F.col("source").alias("host"), "target", "fan").unionByName(
+    forward = F.explode(F.array(F.lit("trust"), F.lit("rank"))).alias("kind")
+    flows = staged(shares.select(forward, F.col("source").alias("host"), "target", "fan").unionByName(
         shares.select(F.lit("distrust").alias("kind"), F.col("target").alias("host"),
                       F.col("source").alias("target"), "fan")), "host-flows")
     # A walk that ends at a blocked host goes no further.
@@ -120,7 +128,8 @@ def host_standing(ruled: DataFrame, edges: DataFrame) -> DataFrame:
         if done % ROUNDS_PER_STAGE == 0:
             scores = staged(scores, "host-scores")
     return scores.groupBy("host").agg(
-        *[F.sum(F.when(F.col("kind") == kind, F.col("score"))).alias(kind) for kind in ("trust", "distrust")])
+        *[F.sum(F.when(F.col("kind") == kind, F.col("score"))).alias(kind) for kind in ("trust", "rank", "distrust")]) \
+        .select("host", (F.col("trust") / F.col("rank")).alias("trust"), "distrust")
 
 
 def judge_pages(pages: DataFrame, rules: dict[str, str] | None = None) -> DataFrame:

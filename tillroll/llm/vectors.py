@@ -10,6 +10,8 @@ many links each vector has and only enough of them to connect what they connect.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -31,6 +33,9 @@ BLOCK_QUERIES = 16_384
 # Queries that search a graph together.
 STEP_QUERIES = 512
 
+# Queries that are compared with a whole shard together.
+FULL_QUERIES = 64
+
 # Beams widen from the first to the widest.  What needs more is compared with the
 # whole shard, which then costs less.
 FIRST_BEAM, WIDEST_BEAM = 32, 256
@@ -71,10 +76,11 @@ def _index(shard: pa.Table) -> pa.Table:
 
 
 def _links(graph: hnsw.Graph, exact: np.ndarray, queries: np.ndarray, beam: int
-           ) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs (query, row) with at least the least cosine, by query.  Queries whose whole
-    beam is linked search again with twice the beam."""
-    waiting, found = np.arange(len(queries)), []
+           ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs (query, row) with at least the least cosine, a few queries at a time and all
+    pairs of a query together.  Queries whose whole beam is linked search again with
+    twice the beam."""
+    waiting = np.arange(len(queries))
     while len(waiting) and beam <= WIDEST_BEAM:
         full = []
         for at in range(0, len(waiting), STEP_QUERIES):
@@ -86,32 +92,29 @@ def _links(graph: hnsw.Graph, exact: np.ndarray, queries: np.ndarray, beam: int
             query, place = np.nonzero(linked & ~more[:, None])
             rows = ids[query, place]
             sure = np.einsum("kd,kd->k", queries[some[query]], exact[rows]) >= LEAST_COSINE
-            found.append((some[query][sure], rows[sure]))
+            yield some[query][sure], rows[sure]
         waiting, beam = np.concatenate(full), 2 * beam
-    for at in range(0, len(waiting), STEP_QUERIES):
-        some = waiting[at:at + STEP_QUERIES]
+    for at in range(0, len(waiting), FULL_QUERIES):
+        some = waiting[at:at + FULL_QUERIES]
         query, rows = np.nonzero(queries[some] @ exact.T >= LEAST_COSINE)
-        found.append((some[query], rows))
-    query, rows = (np.concatenate(part) for part in zip(*found))
-    order = np.argsort(query, kind="stable")
-    return query[order], rows[order]
+        yield some[query], rows
 
 
 def audited_links(graph: hnsw.Graph, exact: np.ndarray, queries: np.ndarray, stored: np.ndarray
-                  ) -> tuple[np.ndarray, np.ndarray]:
+                  ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """``_links`` with the narrowest beam whose recall passes the audit.
 
     Every query counts alike, however many links it has.  ``stored`` tells which
     queries are in the graph themselves; a match with itself is no link.
     """
     audited = np.unique(np.linspace(0, len(queries) - 1, AUDITED).astype(int))
-    expected = np.concatenate([np.count_nonzero(queries[audited[at:at + 64]] @ exact.T >= LEAST_COSINE, axis=1)
-                               for at in range(0, len(audited), 64)])
+    expected = np.concatenate([np.count_nonzero(queries[audited[at:at + FULL_QUERIES]] @ exact.T >= LEAST_COSINE, axis=1)
+                               for at in range(0, len(audited), FULL_QUERIES)])
     linked = expected > stored[audited]
     audited, expected = audited[linked], expected[linked]
     beam = FIRST_BEAM
     while len(audited) and beam <= WIDEST_BEAM:
-        found = np.bincount(_links(graph, exact, queries[audited], beam)[0], minlength=len(audited))
+        found = sum(np.bincount(query, minlength=len(audited)) for query, _ in _links(graph, exact, queries[audited], beam))
         if np.mean(found >= expected) >= LEAST_RECALL:
             break
         beam *= 2
@@ -126,17 +129,18 @@ def _query(queries: pa.Table, index: pa.Table) -> pa.Table:
         exact = np.frombuffer(stored["exact"], dtype=np.float64).reshape(len(graph.vectors), -1)
         ids, copies = (np.frombuffer(stored[name], dtype=np.int64) for name in ("ids", "shard_copies"))
         own = queries.column("rep").to_numpy()
-        query, rows = audited_links(graph, exact, _matrix(queries.column("embedding")), np.isin(own, ids))
-        other = ids[rows] != own[query]
-        query, rows = query[other], rows[other]
         group = np.arange(len(ids))
-        for part, linked in zip(*_runs(query, rows)):
-            groups, first = np.unique(group[linked], return_index=True)
-            result["id"] += [int(own[part])] * len(groups)
-            result["n_links"] += [int(copies[linked].sum())] + [0] * (len(groups) - 1)
-            result["linked"] += ids[linked[first]].tolist()
-            if len(groups) > 1:
-                group[np.isin(group, groups[1:])] = groups[0]
+        # Links are reduced to counts and connections step by step: a large group has
+        # far more pairs than memory holds.
+        for query, rows in audited_links(graph, exact, _matrix(queries.column("embedding")), np.isin(own, ids)):
+            other = ids[rows] != own[query]
+            for part, linked in zip(*_runs(query[other], rows[other])):
+                groups, first = np.unique(group[linked], return_index=True)
+                result["id"] += [int(own[part])] * len(groups)
+                result["n_links"] += [int(copies[linked].sum())] + [0] * (len(groups) - 1)
+                result["linked"] += ids[linked[first]].tolist()
+                if len(groups) > 1:
+                    group[np.isin(group, groups[1:])] = groups[0]
     return pa.table({name: pa.array(values, pa.int64()) for name, values in result.items()})
 
 
