@@ -22,14 +22,16 @@ def _rows_where(docs: DataFrame, judged: DataFrame, keep) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose language is recognised with confidence."""
+    """Documents whose language is recognised with confidence.  Null and empty texts go;
+    repeated rows are judged alike."""
     model = language.train_language_model(docs, F.lit(True))
     found = language.language_of(model, spark)("text")
     return _rows_where(docs, docs.select(F.struct("*").alias("row"), found.alias("found")), F.col("found.accepted"))
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that pass the current quality policy."""
+    """Documents that pass the current quality policy.  Null and empty texts have no words
+    and go; repeated rows are judged alike."""
     ledger = quality.rule_ledger(docs.select("text", F.struct("*").alias("row")), "row")
     # Spark moves no filter below a row number.  It would otherwise spell out every
     # step of the ledger inside the filter, again for each use.
@@ -39,18 +41,19 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates."""
+    """One document of each group of near-duplicates.  Texts without words and rows without
+    an id stay; so do rows that repeat the id that is kept."""
     dropped = minhash.near_duplicates(docs).where(~F.col("kept")).select("doc_id").distinct()
     return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
 
 
 def without_live_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, live secrets replaced by a mark."""
+    """All documents, live secrets replaced by a mark.  Null texts stay null."""
     return secrets.redact_live_secrets(docs)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sequences of 2048 tokens, a row per piece."""
+    """Sequences of 2048 tokens, a row per piece.  A null text is an end mark alone."""
     return packing.pack_documents(docs, tokenizer_file(WORD_TOKENIZER))
 
 

@@ -8,7 +8,7 @@ import pytest
 
 from conftest import tables_dir
 from tillroll.operators import warehouse
-from tillroll.plans import repair
+from tillroll.plans import loading, repair
 from tillroll.schema import FACT_SALES, WAREHOUSE_SCHEMAS, WAREHOUSE_TABLES
 from tillroll.sources.warehouse import overwrite_table, read_star_schema, read_table
 
@@ -82,3 +82,12 @@ def test_odd_tables_keep_every_fact(spark, scratch):
     dims = {name: df for name, df in star.tables().items() if name != FACT_SALES}
     assert warehouse.all_primary_key_violations(dims).isEmpty()
     assert warehouse.foreign_key_violations(star.facts, star.tables()).isEmpty()
+
+
+def test_a_load_run_again_after_a_repair_loads_nothing(spark, scratch):
+    _store(spark, scratch)
+    raw = f"{tables_dir('sf0.001')}/shop_transactions.parquet"
+    loaded = loading.incremental_load(spark, raw, scratch).count()
+    facts = repair.repair_warehouse(spark, scratch).count()
+    assert loading.incremental_load(spark, raw, scratch).count() == loaded > 0
+    assert read_table(spark, scratch, FACT_SALES).count() == facts == loaded + len(ROWS["wh_fact_sales"])
