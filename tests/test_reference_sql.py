@@ -77,6 +77,9 @@ CASES = {
     "customer_recency": sql.CUSTOMER_RECENCY,
     "customer_retention": sql.CUSTOMER_RETENTION,
     "weekend_share_by_category": sql.WEEKEND_SHARE_BY_CATEGORY,
+    "sales_report_document": sql.SALES_REPORT_DOCUMENT,
+    "late_sales_by_month": sql.LATE_SALES_BY_MONTH,
+    "dimension_associations": sql.DIMENSION_ASSOCIATIONS,
 }
 
 # The odd tables carry nulls, repeated rows and repeated keys.

@@ -217,7 +217,7 @@ def top_pairs(pairs: DataFrame, min_count: int = 3, scratch: str | None = None)
     """
     kept = pairs.filter(F.col("pair_count") >= min_count)
     order = [F.col("pair_count").desc(), F.col("item_a").asc(), F.col("item_b").asc()]
-    return positions_in_order(kept, order, scratch=scratch)
+    return positions_in_order(kept, order, scratch=scratch).withColumn("position", F.col("position").cast("int"))
 
 
 def ordered_baskets(df: DataFrame, keys: list[str]) -> DataFrame:

@@ -130,5 +130,5 @@ def positions_in_order(df: DataFrame, order: list, position: str = "position",
               .select(*split_keys, "_first_seq",
                       F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")))
     numbered = rows.join(F.broadcast(splits), split_keys).withColumn(
-        position, (F.col("_offset") + F.col("_seq") - F.col("_first_seq") + 1).cast("int"))
+        position, (F.col("_offset") + F.col("_seq") - F.col("_first_seq") + 1).cast("long"))
     return numbered.select(*df.columns, position)

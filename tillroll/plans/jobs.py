@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import (baskets, cleaning, forecast, profiling, reconcile, reports, segments, visits,
-                                warehouse)
+from tillroll.operators import (associations, baskets, cleaning, forecast, late_sales, profiling, reconcile, reports,
+                                segments, visits, warehouse)
 from tillroll.plans import pipelines
 from tillroll.schema import FACT_SALES, LINE_NO
 from tillroll.session import scratch_path
@@ -364,6 +364,11 @@ def sales_reports(spark: SparkSession, tables_dir: str, out_dir: str | None = No
                                         out_dir or scratch_path(spark, "reports"))
 
 
+def sales_report_document(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Save the eight reports in reading order as one document; returns its rows."""
+    return pipelines.save_report_document(_star(spark, tables_dir), path or scratch_path(spark, "document"))
+
+
 def profile_raw_sales(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                       run_at: str | None = None) -> DataFrame:
     """Profile the raw export and save the sections stamped with one run time."""
@@ -457,8 +462,18 @@ def reconcile_load(spark: SparkSession, tables_dir: str) -> DataFrame:
                                       reconcile.stored_lines(_star(spark, tables_dir)))
 
 
+def late_sales_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue per month when it closed and now, from the raw export."""
+    return late_sales.late_sales_by_month(_accepted(spark, tables_dir), scratch_path(spark, "late-sales"))
+
+
 # Customers and demand.
 
+def dimension_associations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers, times, places and products that go together more or less than by chance."""
+    return associations.dimension_associations(_star(spark, tables_dir), scratch_path(spark, "associations"))
+
+
 def next_visit_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What customers buy on the visit after buying an item."""
     return visits.next_visit_rules(_star(spark, tables_dir), scratch_path(spark, "visits"))

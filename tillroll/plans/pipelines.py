@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.calendar import with_calendar
 from tillroll.operators import baskets, cleaning, reports, warehouse
+from tillroll.operators.document import SECTIONS, report_document, save_document
 from tillroll.operators.keys import default_buckets, even_bounds, stage
 from tillroll.schema import LINE_NO
 from tillroll.session import run_together
@@ -113,16 +114,7 @@ def build_star(clean: DataFrame, scratch: str) -> tuple[StarSchema, DataFrame]:
     return star, rejects
 
 
-REPORT_TITLES = [
-    "Top Pairings",
-    "Item Count by Month",
-    "Products by Locations and Quarter",
-    "Sales by FY and Month",
-    "Sales by Fiscal Year",
-    "Sales by Customer and Month",
-    "Sales by Quarter",
-    "Top Customers",
-]
+REPORT_TITLES = [title for title, *_ in SECTIONS]
 
 
 def item_count_by_month(wh: StarSchema) -> DataFrame:
@@ -154,6 +146,15 @@ def save_sales_reports(spark, wh: StarSchema, out_dir: str) -> DataFrame:
     return save_titled(spark, sales_report_frames(wh), out_dir)
 
 
+def save_report_document(wh: StarSchema, path: str) -> DataFrame:
+    """Save the eight reports as one document at ``path``; the months' item lists, which
+    grow with the data, are left out."""
+    frames = sales_report_frames(wh)
+    frames["Top Pairings"] = baskets.pair_counts(wh).where("pair_count > 2")
+    frames["Item Count by Month"] = reports.monthly_top_item(wh)
+    return save_document(report_document(frames), path)
+
+
 def save_profile(spark, raw: DataFrame, out_dir: str, run_at: str | None = None) -> DataFrame:
     """Profile raw rows and save the first rows, the value lists and the column
     profile, all stamped with one run time; returns the saved column profile."""

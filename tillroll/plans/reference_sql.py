@@ -596,3 +596,56 @@ SELECT fy, category, CAST(coalesce(sum(total_spent), 0) AS DOUBLE) AS total_sale
        CASE WHEN coalesce(sum(total_spent), 0) <> 0 THEN CAST(coalesce(sum(total_spent) FILTER (WHERE is_weekend), 0) AS DOUBLE)
          / CAST(sum(total_spent) AS DOUBLE) END AS weekend_share
 FROM star WHERE fy IS NOT NULL AND category IS NOT NULL GROUP BY fy, category"""
+
+
+def _section(number: int, title: str, report: str, order: str, label_1: str, label_2: str = "NULL",
+             n: str = "NULL", total_sales: str = "NULL") -> str:
+    return f"""SELECT CAST({number} AS INTEGER) AS section, '{title}' AS title,
+  row_number() OVER (ORDER BY {order}) AS position, CAST({label_1} AS VARCHAR) AS label_1,
+  CAST({label_2} AS VARCHAR) AS label_2, CAST({n} AS BIGINT) AS n, CAST({total_sales} AS DOUBLE) AS total_sales
+FROM ({report})"""
+
+
+SALES_REPORT_DOCUMENT = " UNION ALL ".join([
+    _section(1, "Top Pairings", TOP_PAIRS, "position", "item_a", "item_b", "pair_count"),
+    _section(2, "Item Count by Month", MONTHLY_TOP_ITEM, "month_name", "month_name", "most_purchased_item"),
+    _section(3, "Products by Locations and Quarter", BASKETS_BY_LOCATION_QUARTER, "loc_name, qtr",
+             "loc_name", "qtr", "n_baskets"),
+    _section(4, "Sales by FY and Month", SALES_BY_FY_MONTH, "fy, month_name", "fy", "month_name",
+             total_sales="total_sales"),
+    _section(5, "Sales by Fiscal Year", SALES_BY_FY, "fy", "fy", total_sales="total_sales"),
+    _section(6, "Sales by Customer and Month", BASKETS_BY_MONTH_CUSTOMER, "month_name, cust_id",
+             "month_name", "cust_id", "n_baskets"),
+    _section(7, "Sales by Quarter", TRADING_DAYS_BY_QUARTER, "qtr", "qtr", n="n_days"),
+    _section(8, "Top Customers", TOP_CUSTOMERS, "position", "cust_id", n="num_trans", total_sales="total_sales"),
+])
+
+LATE_SALES_BY_MONTH = f"""WITH {_CLEAN_CHAIN}, {_REASONED},
+lines AS (
+  SELECT CAST(date_trunc('month', transaction_date) AS DATE) AS month_start, transaction_date,
+         CAST(total_spent AS DECIMAL(28,10)) AS spent,
+         date_trunc('month', transaction_date) < max(date_trunc('month', transaction_date)) OVER (ORDER BY line_no) AS late
+  FROM accepted)
+SELECT month_start,
+       CAST((year(month_start) + CASE WHEN month(month_start) >= 11 THEN 1 ELSE 0 END) % 100 AS INTEGER) AS fy,
+       CAST(count(*) FILTER (WHERE late) AS BIGINT) AS n_late,
+       CAST(coalesce(sum(spent) FILTER (WHERE NOT late), 0) AS DOUBLE) AS sales_at_close,
+       CAST(coalesce(sum(spent), 0) AS DOUBLE) AS sales_now
+FROM lines GROUP BY month_start"""
+
+
+def _together(a: str, b: str) -> str:
+    return f"""SELECT '{a}' AS attribute_a, CAST({a} AS VARCHAR) AS value_a, '{b}' AS attribute_b,
+  CAST({b} AS VARCHAR) AS value_b, count(*) AS n_both, sum(count(*)) OVER () AS n,
+  sum(count(*)) OVER (PARTITION BY {a}) AS n_a, sum(count(*)) OVER (PARTITION BY {b}) AS n_b
+FROM star WHERE {a} IS NOT NULL AND {b} IS NOT NULL GROUP BY {a}, {b}"""
+
+
+DIMENSION_ASSOCIATIONS = f"""WITH {_STAR_JOIN}, together AS ({" UNION ALL ".join(_together(a, b) for a, b in [
+    ("cust_id", "month_name"), ("cust_id", "is_weekend"), ("cust_id", "loc_name"), ("cust_id", "prod_name"),
+    ("cust_id", "category"), ("month_name", "loc_name"), ("month_name", "prod_name"), ("month_name", "category"),
+    ("is_weekend", "loc_name"), ("is_weekend", "prod_name"), ("is_weekend", "category"), ("loc_name", "prod_name"),
+    ("loc_name", "category")])})
+SELECT attribute_a, value_a, attribute_b, value_b, CAST(n_both AS BIGINT) AS n_both, expected,
+       n_both / expected AS lift, (n_both - expected) / sqrt(expected) AS deviation
+FROM (SELECT *, CAST(n_a AS DOUBLE) * n_b / n AS expected FROM together WHERE n_both >= 3)"""
