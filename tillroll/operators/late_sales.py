@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.calendar import fiscal_year
 from tillroll.operators.keys import stage
 from tillroll.operators.reports import revenue
-from tillroll.operators.warehouse import MONEY
-from tillroll.schema import LINE_NO
+from tillroll.schema import LINE_NO, MONEY
 
 
 def late_sales_by_month(accepted: DataFrame, scratch: str) -> DataFrame:

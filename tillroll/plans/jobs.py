@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import (associations, baskets, cleaning, forecast, late_sales, profiling, reconcile, reports,
-                                segments, visits, warehouse)
+                                returning, segments, visits, warehouse)
 from tillroll.plans import pipelines
 from tillroll.schema import FACT_SALES, LINE_NO
 from tillroll.session import scratch_path
@@ -497,3 +497,8 @@ def customer_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
 def demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weekly units of every item for the next four weeks, and for the last four as a test."""
     return forecast.demand_forecast(_star(spark, tables_dir), scratch_path(spark, "forecast"))
+
+
+def return_probability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The probability that each customer comes back within 30 days, with a back-test."""
+    return returning.return_probability(_star(spark, tables_dir).facts, scratch_path(spark, "returning"))
