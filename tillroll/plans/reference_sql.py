@@ -649,3 +649,7 @@ DIMENSION_ASSOCIATIONS = f"""WITH {_STAR_JOIN}, together AS ({" UNION ALL ".join
 SELECT attribute_a, value_a, attribute_b, value_b, CAST(n_both AS BIGINT) AS n_both, expected,
        n_both / expected AS lift, (n_both - expected) / sqrt(expected) AS deviation
 FROM (SELECT *, CAST(n_a AS DOUBLE) * n_b / n AS expected FROM together WHERE n_both >= 3)"""
+
+FACTS_WITH_DAYS_REPLACED = f"""WITH loaded AS ({INCREMENTAL_FACTS})
+SELECT * FROM wh_fact_sales WHERE trans_date IS NULL OR trans_date NOT IN (SELECT trans_date FROM loaded)
+UNION ALL SELECT * FROM loaded"""

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.text import normalize_text
 from tillroll.operators import warehouse
 from tillroll.operators.keys import stage
+from tillroll.plans.changes import COMPLETE, FINISHED, note_state, open_change
 from tillroll.plans.loading import check_star
 from tillroll.schema import FACT_SALES, WAREHOUSE_SCHEMAS, WAREHOUSE_TABLES
 from tillroll.session import path_exists, run_together
@@ -29,7 +30,6 @@ from tillroll.sources.warehouse import StarSchema, overwrite_table, read_star_sc
 REPAIRS = "_repairs"
 LOST_KEYS = "lost_keys"
 LOST_KEYS_SCHEMA = "fact_id bigint, relation string, old_key int"
-COMPLETE, FINISHED = "complete", "finished"
 
 
 def _merged(dim: DataFrame, text_columns: list[str]) -> DataFrame:
@@ -81,21 +81,6 @@ def _folder(namespace: str, repair: str) -> str:
     return f"{namespace.rstrip('/')}/{REPAIRS}/{repair}"
 
 
-def _note(spark: SparkSession, namespace: str, repair: str, state: str) -> None:
-    spark.createDataFrame([(repair, state)], "repair string, state string") \
-        .write.mode("append").parquet(_folder(namespace, "log"))
-
-
-def _open_repair(spark: SparkSession, namespace: str) -> str | None:
-    """A repair whose tables are complete but may not all be in place."""
-    log = _folder(namespace, "log")
-    if not path_exists(spark, log):
-        return None
-    states = spark.read.schema("repair string, state string").parquet(log)
-    found = states.groupBy("repair").agg(F.bool_or(F.col("state") == FINISHED).alias("done")).where("not done").first()
-    return found["repair"] if found else None
-
-
 def repair_warehouse(spark: SparkSession, namespace: str) -> DataFrame:
     """Repair the star schema stored in ``namespace`` and return its facts.
 
@@ -103,7 +88,8 @@ def repair_warehouse(spark: SparkSession, namespace: str) -> DataFrame:
     after a stop gives the tables of one clean run, and repairing repaired tables
     changes nothing.  ``lost_keys`` tells which facts lost a key.
     """
-    repair = _open_repair(spark, namespace)
+    log = _folder(namespace, "log")
+    repair = open_change(spark, log)
     if repair is None:
         repair = uuid.uuid4().hex[:12]
         folder = _folder(namespace, repair)
@@ -112,11 +98,11 @@ def repair_warehouse(spark: SparkSession, namespace: str) -> DataFrame:
         run_together({name: (lambda n=name: overwrite_table(tables[n], folder, n)) for name in WAREHOUSE_TABLES}
                      | {LOST_KEYS: lambda: lost.write.parquet(f"{folder}/{LOST_KEYS}")})
         check_star(read_star_schema(spark, folder))
-        _note(spark, namespace, repair, COMPLETE)
+        note_state(spark, log, repair, COMPLETE)
     folder = _folder(namespace, repair)
     for name in WAREHOUSE_TABLES:
         overwrite_table(read_table(spark, folder, name), namespace, name)
-    _note(spark, namespace, repair, FINISHED)
+    note_state(spark, log, repair, FINISHED)
     return read_table(spark, namespace, FACT_SALES)
 
 
