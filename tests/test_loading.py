@@ -113,7 +113,7 @@ def test_a_stopped_load_survives_another_load_and_is_finished_by_a_rerun(
     raw.filter("line_no <= 400").write.parquet(first)
     raw.filter("line_no > 400 and line_no <= 900").write.parquet(second)
     loading.create_star_schema(spark, ns)
-    step = "_record_load" if stopped_after_writing else "write_load"
+    step = "record_load" if stopped_after_writing else "write_load"
     with monkeypatch.context() as stopped:
         stopped.setattr(loading, step, lambda *_: 1 / 0)
         with pytest.raises(ZeroDivisionError):

@@ -100,6 +100,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jvm_path))
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The files and folders that match a glob pattern, whatever file system serves it."""
+    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [status.getPath().toString() for status in fs.globStatus(jvm_path) or []]
+
+
 def files_fingerprint(spark: SparkSession, paths: list[str]) -> str:
     """A key for a set of input files from their paths, sizes and modification
     times, read from file-system metadata (no data is read)."""
