@@ -5,7 +5,7 @@ from __future__ import annotations
 from conftest import tables_dir
 from tillroll.operators import reports
 from tillroll.plans import jobs
-from tillroll.schema import FACT_SALES
+from tillroll.schema import FACT_SALES, RAW_SCHEMA
 from tillroll.sources.warehouse import read_star_schema
 from tillroll.streaming import dedup, revenue
 
@@ -34,6 +34,17 @@ def test_stream_dedup_matches_batch_across_a_restart(spark, scratch):
     assert got == want
 
 
+def test_old_ids_stay_out_of_later_batches(spark, scratch):
+    src, sink, ckpt = f"{scratch}/in", f"{scratch}/out", f"{scratch}/ckpt"
+    parts = [[(1, "a"), (2, None), (3, "a")], [(4, "a"), (5, None)], [(6, "b"), (7, "a"), (8, "b"), (9, "NA")]]
+    for i, part in enumerate(parts):
+        rows = [(line, key, *[None] * 10) for line, key in part]
+        spark.createDataFrame(rows, RAW_SCHEMA).write.parquet(f"{src}/part_{i}")
+        dedup.start_transaction_dedup(spark, f"{src}/*", sink, ckpt).awaitTermination()
+    found = dedup.emitted_rows(spark, sink).select("line_no", "transaction_id").collect()
+    assert sorted(map(tuple, found)) == [(1, "a"), (2, None), (6, "b")]
+
+
 def test_stream_revenue_matches_batch(spark, scratch):
     source = tables_dir("sf0.001")
     facts = spark.read.parquet(f"{source}/{FACT_SALES}.parquet")

@@ -1,14 +1,17 @@
 """Streaming deduplication of raw sales rows by transaction id.
 
-Files of the raw export arrive in a folder in line order.  Each micro-batch
-keeps its first row per id (the row with the smallest line_no, chosen with a
-map-side-combined aggregate), drops ids that earlier batches already
-emitted (looked up by scanning the stored ids against the batch's
-broadcast ids, so the growing id store is never shuffled), and writes the
-emitted rows and their ids under the batch's own partition.  A batch that
-is replayed after a stop has the same id and the same input, so it
-overwrites exactly its own output: no row is emitted twice and none is
-lost.
+Files of the raw export arrive in a folder in line order.  Spark's state store keeps
+the first row of every id, that with the smallest line_no, so a batch looks up only its
+own ids, however many came before.  Rows of an id are reduced within the tasks that read
+them; an id with a third of all rows costs one row per task.
+
+A batch tells the first row of each id in it, old ids included.  Since later files hold
+later lines, the old ones are those up to the last line that was emitted before.  Each
+batch writes its rows and that line under its own partition; a batch that is replayed
+after a stop overwrites exactly its own output: no row is emitted twice and none is lost.
+
+The state grows with the distinct ids.  For more than fit in memory, set
+``spark.sql.streaming.stateStore.providerClass`` to Spark's RocksDB provider.
 """
 
 from __future__ import annotations
@@ -18,7 +21,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tillroll.operators.cleaning import dedup_first
 from tillroll.schema import LINE_NO, RAW_SCHEMA
 from tillroll.session import path_exists
 from tillroll.sources.raw import map_missing_tokens
@@ -27,32 +29,10 @@ from tillroll.streaming.files import batch_limit
 BATCH = "batch_id"
 
 
-def _seen_ids(spark: SparkSession, sink_dir: str, batch_id: int) -> DataFrame:
-    path = f"{sink_dir}/seen_ids"
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], "transaction_id string")
-    seen = spark.read.schema(f"transaction_id string, {BATCH} long").parquet(path)
-    return seen.filter(F.col(BATCH) < batch_id).select("transaction_id")
-
-
-def _already_seen(spark: SparkSession, sink_dir: str, batch_id: int,
-                  firsts: DataFrame) -> DataFrame:
-    """The batch's ids that earlier batches emitted, as column ``_seen``.
-
-    Spark broadcasts the batch's ids when their measured size allows it; the
-    stored ids are then scanned without a shuffle.
-    """
-    ids = firsts.select(F.col("transaction_id").alias("_id"))
-    seen = _seen_ids(spark, sink_dir, batch_id)
-    hits = seen.join(ids, seen["transaction_id"].eqNullSafe(ids["_id"]), "left_semi")
-    return hits.select(F.col("transaction_id").alias("_seen")).distinct()
-
-
-def stage_batch(df: DataFrame, path: str) -> DataFrame:
-    """Write a batch's intermediate rows under ``path`` (replacing a replayed
-    batch's copy) and read them back, so they are computed once."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+def _last_line(spark: SparkSession, sink_dir: str, batch_id: int) -> int | None:
+    """The last line that the batches up to ``batch_id`` emitted."""
+    path = f"{sink_dir}/last_lines/{BATCH}={batch_id}"
+    return spark.read.schema(f"{LINE_NO} long").parquet(path).first()[0] if path_exists(spark, path) else None
 
 
 def start_transaction_dedup(spark: SparkSession, source_dir: str, sink_dir: str,
@@ -62,19 +42,20 @@ def start_transaction_dedup(spark: SparkSession, source_dir: str, sink_dir: str,
     rows = map_missing_tokens(
         spark.readStream.schema(RAW_SCHEMA).options(**batch_limit(files_per_batch))
         .parquet(source_dir))
+    firsts = rows.groupBy(F.col("transaction_id").alias("id")) \
+        .agg(F.min(F.struct(*RAW_SCHEMA.names)).alias("first")).select("first.*")
 
     def emit(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        firsts = stage_batch(dedup_first(batch, ["transaction_id"], LINE_NO),
-                             f"{sink_dir}/work/{BATCH}={batch_id}")
-        fresh = firsts.join(_already_seen(session, sink_dir, batch_id, firsts),
-                            firsts["transaction_id"].eqNullSafe(F.col("_seen")), "left_anti")
+        before = _last_line(session, sink_dir, batch_id - 1)
         out = f"{sink_dir}/rows/{BATCH}={batch_id}"
+        fresh = batch if before is None else batch.where(F.col(LINE_NO) > before)
         fresh.write.mode("overwrite").parquet(out)
-        session.read.parquet(out).select("transaction_id").distinct() \
-            .write.mode("overwrite").parquet(f"{sink_dir}/seen_ids/{BATCH}={batch_id}")
+        last = session.read.schema(RAW_SCHEMA).parquet(out).agg(F.max(LINE_NO)).first()[0]
+        session.createDataFrame([(before if last is None else last,)], f"{LINE_NO} long") \
+            .write.mode("overwrite").parquet(f"{sink_dir}/last_lines/{BATCH}={batch_id}")
 
-    writer = rows.writeStream.foreachBatch(emit).option("checkpointLocation", checkpoint_dir)
+    writer = firsts.writeStream.outputMode("update").foreachBatch(emit).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
