@@ -274,6 +274,9 @@ def _texts_by_group(docs: DataFrame, distinct: DataFrame, groups: DataFrame) ->
     blocks = F.when(small, F.lit(1)).otherwise(F.greatest(
         F.ceil(F.col("n") * 2 / BLOCK_DOCUMENTS), F.ceil(F.col("weight") * 2 / BLOCK_SHINGLES)))
     wanted = known.join(sizes, "component").select("rep", "signature", "component", blocks.alias("parts"))
-    texts = docs.select(F.col("doc_id").alias("rep"), "text").join(wanted, "rep")
+    # Few documents have a near one.  Their ids alone are small enough to be sent to the
+    # texts far longer than the signatures are, so the other texts aren't shuffled.
+    texts = docs.select(F.col("doc_id").alias("rep"), "text") \
+        .join(groups.select("rep"), "rep", "left_semi").join(wanted, "rep")
     dealt = in_blocks(texts, "component", F.col("parts"))
     return dealt.select("cell", "rep", "signature", "text")
