@@ -6,6 +6,8 @@ import datetime
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from conftest import tables_dir
 from tillroll.operators.returning import return_probability
@@ -54,3 +56,15 @@ def test_no_facts_and_only_new_customers(spark, scratch):
     rows = return_probability(spark.createDataFrame(facts, schema), f"{scratch}/new").collect()
     assert sorted((r.cust_id, r.returned, r.p_test) for r in rows) == [("a", None, None), ("b", None, None)]
     assert all(0 < r.p_next < 1 for r in rows)
+
+
+def test_something_was_observed_in_the_session_before(spark, scratch):
+    seen = Observation("seen")
+    spark.range(3).observe(seen, F.max("id").alias("last")).collect()
+    assert seen.get == {"last": 2}
+    schema = WAREHOUSE_SCHEMAS[FACT_SALES]
+    start = datetime.date(2024, 1, 1)
+    facts = [(c * 10 + i, f"c{c}", start + datetime.timedelta(30 * i + c), 1, 1, 1, None, None)
+             for c in range(6) for i in range(0, 8, c % 3 + 1)]
+    rows = return_probability(spark.createDataFrame(facts, schema), f"{scratch}/observed").collect()
+    assert len(rows) == 6 and all(0 < r.p_next < 1 for r in rows)

@@ -7,7 +7,7 @@ one: from how often, how recently and for how long they had come by then.
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -40,7 +40,7 @@ def _histories(customers: DataFrame, outcome: F.Column) -> DataFrame:
         ((hits + 1) / (n + 2)).alias("plain_share"))
 
 
-def _estimates(customers: DataFrame, outcome: int, name: str) -> DataFrame:
+def _estimates(customers: DataFrame, outcome: int, name: str, scratch: str) -> DataFrame:
     """The probability of a visit in period ``outcome``, learned from the periods before."""
     earlier = F.explode(F.sequence(F.lit(outcome + 1), F.lit(outcome + LEARNED_PERIODS)))
     vectors = VectorAssembler(inputCols=FEATURES, outputCol="features")
@@ -49,6 +49,10 @@ def _estimates(customers: DataFrame, outcome: int, name: str) -> DataFrame:
         # Nobody has come for longer than one period.
         return asked.select("cust_id", F.col("plain_share").alias(name))
     model = LogisticRegression(labelCol="returned", family="binomial", regParam=0.001).fit(vectors.transform(learned))
+    # A fitted model holds its session, which can't be sent to tasks once anything was
+    # observed in it (``DataFrame.observe``); a loaded one doesn't.
+    model.save(f"{scratch}/model-{name}")
+    model = LogisticRegressionModel.load(f"{scratch}/model-{name}")
     return model.transform(vectors.transform(asked)).select("cust_id", vector_to_array("probability")[1].alias(name))
 
 
@@ -66,7 +70,7 @@ def return_probability(facts: DataFrame, scratch: str) -> DataFrame:
     period = F.floor(F.datediff(F.lit(last).cast("date"), "trans_date") / PERIOD_DAYS).cast("int")
     # A customer has one entry per period, however many facts.
     customers = stage(dated.groupBy("cust_id").agg(F.collect_set(period).alias("periods")), f"{scratch}/customers")
-    tested = _estimates(customers, 0, "p_test").join(
+    tested = _estimates(customers, 0, "p_test", scratch).join(
         _histories(customers, F.lit(0)).select("cust_id", (F.col("returned") == 1).alias("returned")), "cust_id")
-    return _estimates(customers, -1, "p_next").join(tested, "cust_id", "left") \
+    return _estimates(customers, -1, "p_next", scratch).join(tested, "cust_id", "left") \
         .select("cust_id", "returned", "p_test", "p_next")
