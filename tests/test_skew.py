@@ -56,3 +56,25 @@ def test_pair_counts_of_one_huge_basket(spark):
         want.update(itertools.combinations(sorted(items), 2))
     got = {(r.item_a, r.item_b): r.pair_count for r in baskets.pair_counts(star).collect()}
     assert got == dict(want)
+
+
+def _plan(df) -> str:
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()
+
+
+def test_dedup_of_large_inputs_shuffles_no_whole_rows(spark):
+    lines = [-65, -64, -1, 0, 63, 64, 127, 128, 1 << 40]
+    rows = [(n, f"T{i % 6}") + ("x",) * len(RAW_TEXT_COLUMNS[1:]) for i, n in enumerate(lines)]
+    rows.append((None, "without a line") + ("x",) * len(RAW_TEXT_COLUMNS[1:]))
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")  # no input counts as small
+    try:
+        kept = dedup_first(spark.createDataFrame(rows, "line_no long, " + ", ".join(f"{c} string" for c in RAW_TEXT_COLUMNS)))
+        assert sorted(r.line_no for r in kept.collect()) == lines[:6]
+        assert "hashpartitioning" not in _plan(kept)
+    finally:
+        spark.conf.set(threshold, before)
