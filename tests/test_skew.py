@@ -12,6 +12,7 @@ from collections import Counter
 
 from tillroll.operators import baskets
 from tillroll.operators.cleaning import dedup_first
+from tillroll.plans.pipelines import impute_step
 from tillroll.schema import RAW_SCHEMA, RAW_TEXT_COLUMNS, WAREHOUSE_SCHEMAS
 from tillroll.sources.warehouse import StarSchema
 
@@ -78,3 +79,12 @@ def test_dedup_of_large_inputs_shuffles_no_whole_rows(spark):
         assert "hashpartitioning" not in _plan(kept)
     finally:
         spark.conf.set(threshold, before)
+
+
+def test_imputing_items_reads_deduplicated_rows_once_written(spark):
+    rows = [(n, f"T{n}", "c", "food", item, "2", "1", "2", "cash", "online", "2024-05-01", "True")
+            for n, item in enumerate(["bread", None, "milk"])]
+    filled = impute_step(spark.createDataFrame(rows, RAW_SCHEMA))
+    assert sorted((r.line_no, r.item) for r in filled.collect()) == [(0, "bread"), (1, "bread"), (2, "milk")]
+    # The donors, the rows to fill and the others come from files.
+    assert "transaction_id" in _plan(filled) and "ExistingRDD" not in _plan(filled)
