@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import random
 
 import numpy as np
 from pyspark.sql import functions as F
 
-from tillroll.operators.keys import positions_in_order, running_total, sequence_numbers
+from tillroll.operators.keys import number_lines, positions_in_order, running_total, sequence_numbers
 from tillroll.operators.stats import describe_columns, exact_quantiles
 
 
@@ -77,3 +79,17 @@ def test_positions_survive_several_files_per_sorted_partition(spark, scratch):
         spark.conf.set("spark.sql.files.maxRecordsPerFile", previous)
     ranked = sorted(rows, key=lambda r: (r[0], [-ord(ch) for ch in r[1]], r[2]))
     assert got == {u: i + 1 for i, (_c, _k, u) in enumerate(ranked)}
+
+
+def test_lines_are_numbered_in_order_without_moving_rows(spark):
+    rng = random.Random(5)
+    lines = [-130, -64, -63, -1, 0, 63, 64, 1 << 40] + rng.sample(range(200, 9000), 3000)
+    df = spark.createDataFrame([(n, "x") for n in lines], "line long, text string").repartition(5)
+    numbered = number_lines(df, "line", start=11)
+    assert {r.line: r.id for r in numbered.collect()} == {n: i + 11 for i, n in enumerate(sorted(lines))}
+    assert number_lines(df.limit(0), "line").count() == 0
+    rows = number_lines(df.coalesce(1).where("line > 5000"), "line")
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        rows.explain()
+    assert "hashpartitioning" not in out.getvalue() and "Sort" not in out.getvalue()
