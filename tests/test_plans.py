@@ -45,3 +45,10 @@ def test_reports_read_only_needed_columns(spark):
     for unused in ("cust_id", "prod_id", "loc_id", "quantity", "price_per_unit"):
         assert unused not in fact_scan[0]
     assert "PushedFilters: [IsNotNull(trans_date)]" in plan
+
+
+def test_recommendations_keep_the_candidates_of_a_customer_in_place(spark):
+    plan = plan_text(jobs.item_recommendations(spark, tables_dir("sf0.001")))
+    # Only what customers bought is moved, not the many more candidates joined to it.
+    moved = [line for line in plan.splitlines() if line.startswith("Arguments: hashpartitioning(")]
+    assert moved and not any("candidate" in line for line in moved)
