@@ -79,6 +79,15 @@ def test_frequent_itemsets_brute_force(spark):
     assert got == {k: (len(k), v) for k, v in want.items()}
 
 
+def test_frequent_itemsets_of_wide_baskets(spark):
+    """Wide baskets hold very many sets, of which only those of five items are frequent."""
+    common = [f"common {i}" for i in range(5)]
+    wide = [[f"item {(7 * b + 3 * i * i + i) % 997:03d}" for i in range(150)] + common for b in range(30)]
+    found = mining.frequent_itemsets(_star(spark, wide), min_fraction=0.9).collect()
+    assert {tuple(r.items): r.n_baskets for r in found} == {
+        combo: 30 for size in range(1, 6) for combo in itertools.combinations(common, size)}
+
+
 def test_approx_reports_meet_their_bounds(spark):
     star = read_star_schema(spark, tables_dir("sf0.001"))
     exact = {(r.item_a, r.item_b): r.pair_count for r in baskets.pair_counts(star).collect()}
