@@ -69,3 +69,13 @@ def test_a_large_group_of_near_copies_needs_little_memory():
     tracemalloc.stop()
     counts = np.bincount(found["id"].to_numpy(), found["n_links"].to_numpy(), len(group))
     assert (counts == len(group) - 1).all()
+
+
+def test_an_index_travels_in_small_rows():
+    random = np.random.default_rng(9)
+    table = pa.table({"shard": [{"size": 64, "number": 0}] * 6000, "rep": np.arange(6000),
+                      "copies": np.ones(6000, dtype=np.int64),
+                      "embedding": pa.array(list(random.normal(size=(6000, 64)).astype(np.float32)))})
+    index = vectors._index(table)
+    assert index.num_rows > 1 and index.nbytes < 400 * len(table)
+    assert max(len(piece.as_py()) for column in index.select([-1]).columns for piece in column) <= 1 << 20

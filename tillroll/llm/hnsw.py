@@ -6,7 +6,6 @@ same step together, so the work is in array operations.
 
 from __future__ import annotations
 
-import io
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,22 +22,12 @@ CHOOSING = 1024
 
 @dataclass
 class Graph:
-    """``vectors`` (unit length, rows) and per level the links of each, -1 for none.
-    Row 0 reaches the top level and is where searches enter."""
+    """``vectors`` (unit length, rows) and per level the links of each that reaches it, -1
+    for none.  Rows that reach higher come first; searches enter at row 0."""
 
     vectors: np.ndarray
     levels: list[np.ndarray]
 
-    def to_bytes(self) -> bytes:
-        out = io.BytesIO()
-        np.savez(out, vectors=self.vectors, **{f"level{i}": links for i, links in enumerate(self.levels)})
-        return out.getvalue()
-
-    @classmethod
-    def from_bytes(cls, data: bytes) -> Graph:
-        stored = np.load(io.BytesIO(data))
-        return cls(stored["vectors"], [stored[f"level{i}"] for i in range(len(stored.files) - 1)])
-
     def _search_level(self, queries: np.ndarray, entries: np.ndarray, beam: int, links: np.ndarray
                       ) -> tuple[np.ndarray, np.ndarray]:
         """The ``beam`` nearest rows found for each query, and their cosines, nearest
@@ -134,7 +123,7 @@ def build(vectors: np.ndarray, seed: int = 5) -> tuple[Graph, np.ndarray]:
     order = np.argsort(-heights, kind="stable")
     heights = heights[order]
     graph = Graph(np.ascontiguousarray(vectors[order], dtype=np.float32), [
-        np.full((count, BASE_LINKS if level == 0 else LINKS), -1, dtype=np.int32)
+        np.full((np.count_nonzero(heights >= level), BASE_LINKS if level == 0 else LINKS), -1, dtype=np.int32)
         for level in range(heights[0] + 1)])
     done = 1
     while done < count:

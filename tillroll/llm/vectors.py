@@ -10,6 +10,7 @@ many links each vector has and only enough of them to connect what they connect.
 
 from __future__ import annotations
 
+import io
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,6 +28,10 @@ LEAST_COSINE = 0.95
 LEAST_SHARDS = 8
 SHARD_VECTORS = 100_000
 
+# An index travels in pieces of so many bytes: Spark holds several copies of a row at
+# a time when it sorts, and can put away only whole rows.
+PIECE_BYTES = 1 << 20
+
 # Queries that meet a shard in one task.
 BLOCK_QUERIES = 16_384
 
@@ -56,23 +61,40 @@ def _usable(vector: str) -> Column:
     return F.coalesce(fine & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def _matrix(column: pa.ChunkedArray) -> np.ndarray:
-    """Rows of unit length in double precision, from a column of equally long lists."""
+def _values(column: pa.ChunkedArray) -> np.ndarray:
+    """Rows from a column of equally long lists."""
     values = column.combine_chunks()
-    flat = values.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
-    rows = flat.reshape(len(values), -1)
-    rows = rows / np.abs(rows).max(axis=1, keepdims=True)
-    return rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    return values.flatten().to_numpy(zero_copy_only=False).reshape(len(values), -1)
+
+
+def _unit(rows: np.ndarray) -> np.ndarray:
+    """The rows scaled to unit length, in double precision."""
+    rows = rows.astype(np.float64)
+    rows /= np.abs(rows).max(axis=1, keepdims=True)
+    rows /= np.linalg.norm(rows, axis=1, keepdims=True)
+    return rows
 
 
 def _index(shard: pa.Table) -> pa.Table:
-    exact = _matrix(shard.column("embedding"))
-    graph, order = hnsw.build(exact)
+    """The shard's vectors and graph, cut into pieces."""
+    values = _values(shard.column("embedding"))
+    graph, order = hnsw.build(_unit(values))
     ids, copies = (shard.column(c).to_numpy()[order] for c in ("rep", "copies"))
-    return pa.table({"shard": shard.column("shard")[:1], "graph": pa.array([graph.to_bytes()], pa.binary()),
-                     "exact": pa.array([exact[order].tobytes()], pa.binary()),
-                     "ids": pa.array([ids.tobytes()], pa.binary()),
-                     "shard_copies": pa.array([copies.tobytes()], pa.binary())})
+    out = io.BytesIO()
+    np.savez(out, values=values[order], ids=ids, copies=copies, **{f"level{i}": links for i, links in enumerate(graph.levels)})
+    data = out.getbuffer()
+    pieces = [data[at:at + PIECE_BYTES].tobytes() for at in range(0, len(data), PIECE_BYTES)]
+    return pa.table({"shard": pa.array([shard.column("shard")[0].as_py()] * len(pieces), shard.column("shard").type),
+                     "piece": pa.array(range(len(pieces)), pa.int64()), "data": pa.array(pieces, pa.binary())})
+
+
+def _stored(index: pa.Table) -> tuple[hnsw.Graph, np.ndarray, np.ndarray, np.ndarray]:
+    """Graph, exact vectors, ids and numbers of copies from the pieces of an index."""
+    pieces = index.select(["piece", "data"]).sort_by("piece").column("data")
+    stored = np.load(io.BytesIO(b"".join(piece.as_py() for piece in pieces)))
+    exact = _unit(stored["values"])
+    levels = [stored[f"level{i}"] for i in range(sum(name.startswith("level") for name in stored.files))]
+    return hnsw.Graph(exact.astype(np.float32), levels), exact, stored["ids"], stored["copies"]
 
 
 def _links(graph: hnsw.Graph, exact: np.ndarray, queries: np.ndarray, beam: int
@@ -124,15 +146,12 @@ def audited_links(graph: hnsw.Graph, exact: np.ndarray, queries: np.ndarray, sto
 def _query(queries: pa.Table, index: pa.Table) -> pa.Table:
     result = {"id": [], "n_links": [], "linked": []}
     if queries.num_rows and index.num_rows:
-        stored = {name: index.column(name)[0].as_py() for name in ("graph", "exact", "ids", "shard_copies")}
-        graph = hnsw.Graph.from_bytes(stored["graph"])
-        exact = np.frombuffer(stored["exact"], dtype=np.float64).reshape(len(graph.vectors), -1)
-        ids, copies = (np.frombuffer(stored[name], dtype=np.int64) for name in ("ids", "shard_copies"))
+        graph, exact, ids, copies = _stored(index)
         own = queries.column("rep").to_numpy()
         group = np.arange(len(ids))
         # Links are reduced to counts and connections step by step: a large group has
         # far more pairs than memory holds.
-        for query, rows in audited_links(graph, exact, _matrix(queries.column("embedding")), np.isin(own, ids)):
+        for query, rows in audited_links(graph, exact, _unit(_values(queries.column("embedding"))), np.isin(own, ids)):
             other = ids[rows] != own[query]
             for part, linked in zip(*_runs(query[other], rows[other])):
                 groups, first = np.unique(group[linked], return_index=True)
@@ -174,7 +193,7 @@ def near_duplicate_vectors(vectors: DataFrame) -> DataFrame:
         F.size("embedding").alias("size"), n.cast("long").alias("number"))))
     number = "struct<size:int,number:bigint>"
     indexes = staged(distinct.withColumn("shard", shard).groupBy("shard").applyInArrow(
-        _index, f"shard {number}, graph binary, exact binary, ids binary, shard_copies binary"), "vector-graphs")
+        _index, f"shard {number}, piece long, data binary"), "vector-graphs")
     queries = distinct.select("rep", "embedding", every_shard.alias("shard"),
                               F.pmod(F.xxhash64("rep", F.lit("block")), F.lit(blocks)).alias("block"))
     to_blocks = indexes.select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))).alias("block"))
