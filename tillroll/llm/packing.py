@@ -244,15 +244,21 @@ def falling_sequences(rest: list[Piece], window: int = WINDOW) -> list[list[Piec
 
 @dataclass(frozen=True)
 class Stretch:
-    """A run of a document's token ids, and the tokens before it and in all."""
+    """A run of a document's token ids, and the tokens before it and in all.  A part shares
+    the memory of the whole."""
 
     doc_id: int | None
     start: int
     doc_tokens: int
-    ids: bytes
+    ids: bytes | memoryview
 
     def part(self, start: int, length: int) -> Stretch:
-        return Stretch(self.doc_id, self.start + start, self.doc_tokens, self.ids[4 * start:4 * (start + length)])
+        ids = memoryview(self.ids)[4 * start:4 * (start + length)]
+        return Stretch(self.doc_id, self.start + start, self.doc_tokens, ids)
+
+    def alone(self) -> Stretch:
+        """The same with memory of its own."""
+        return Stretch(self.doc_id, self.start, self.doc_tokens, bytes(self.ids))
 
     def row(self) -> tuple:
         return self.doc_id, self.start, len(self.ids) // 4, zlib.crc32(self.ids), self.doc_tokens
@@ -262,7 +268,7 @@ def _plan(stretches: list[Stretch], window: int) -> tuple[list[list[Stretch]], l
     """Full sequences of parts of the stretches, and the parts left over."""
     sequences, rest = plan_windows(np.array([len(s.ids) // 4 for s in stretches], dtype=np.int64), window)
     return ([[stretches[i].part(start, length) for i, start, length in sequence] for sequence in sequences],
-            [stretches[i].part(start, length) for i, start, length in rest])
+            [stretches[i].part(start, length).alone() for i, start, length in rest])
 
 
 def _rows(sequences: list[list[Stretch]], first: int) -> list[tuple]:
@@ -315,6 +321,7 @@ def pack_documents(docs: DataFrame, definition: str, window: int = WINDOW) -> Da
                         size = sum(len(s.ids) // 4 for s in waiting)
                         yield from _table([(*row, None, None) for row in _rows(packed, sequence)], PACKED).to_batches()
                         sequence += len(packed)
+                        del packed  # or its ids would stay until the next batch is packed
         packed, waiting = _plan(waiting, window)
         yield from _table([(*row, None, None) for row in _rows(packed, sequence)]
                           + [(*s.row(), None, None, s.ids, task) for s in waiting], PACKED).to_batches()
