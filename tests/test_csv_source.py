@@ -7,7 +7,7 @@ import os
 import random
 
 from tillroll.schema import RAW_TEXT_COLUMNS
-from tillroll.sources.raw import CSV_HEADERS, read_raw_sales_csv
+from tillroll.sources.raw import CSV_HEADERS, read_csv_exports, read_raw_sales_csv
 
 
 def test_line_numbers_follow_the_file_across_splits(spark, tmp_path):
@@ -62,3 +62,14 @@ def test_quotes_commas_and_reordered_headers(spark, tmp_path):
         writer.writerow(["C1", "T1", "Bakery", 'Bread "Old", sliced', "1", "1", "1", "Cash", "Online", "2023-01-05", "True"])
     row = read_raw_sales_csv(spark, path).first()
     assert (row.transaction_id, row.customer_id, row.item, row.quantity) == ("T1", "C1", 'Bread "Old", sliced', "1")
+
+
+def test_exports_are_parsed_once(spark, tmp_path):
+    for name, headers in (("a", list(CSV_HEADERS)), ("b", list(CSV_HEADERS)[::-1])):
+        with open(os.path.join(tmp_path, f"{name}.csv"), "w", newline="", encoding="utf-8") as f:
+            csv.writer(f).writerows([headers, [f"{name} {h}" for h in headers], ["NA"] * len(headers)])
+    rows = read_csv_exports(spark, str(tmp_path))
+    assert "csv" not in rows._jdf.queryExecution().optimizedPlan().toString().lower()
+    got = sorted((r.file[-5], r.row_no, r.transaction_id, r.discount_applied) for r in rows.collect())
+    assert got[0] == ("a", 1, "a Transaction ID", "a Discount Applied") and got[1] == ("a", 2, None, None)
+    assert got[2] == ("b", 1, "b Transaction ID", "b Discount Applied") and len(got) == 4
