@@ -7,8 +7,9 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-# Texts are worked on in portions of about this many bytes.
-PORTION_BYTES = 1 << 20
+# Texts are worked on in portions of about this many bytes.  Arrays over a portion take
+# many times that, and a worker keeps most of the memory that it once had.
+PORTION_BYTES = 1 << 18
 
 
 def text_offsets(texts: pa.LargeStringArray) -> np.ndarray:
@@ -37,3 +38,5 @@ def text_portions(texts: pa.Array, size: int = PORTION_BYTES) -> Iterator[tuple[
         end = min(len(texts), max(first + 1, end))
         yield first, texts.slice(first, end - first)
         first = end
+    # Arrow would otherwise hold on to the memory of earlier batches.
+    pa.default_memory_pool().release_unused()

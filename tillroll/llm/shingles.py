@@ -7,7 +7,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-from tillroll.llm.columns import text_bytes
+from tillroll.llm.columns import PORTION_BYTES, text_bytes
 
 SHINGLE_WORDS = 5
 
@@ -24,7 +24,7 @@ def mixed(h: np.ndarray) -> np.ndarray:
     return h
 
 
-@lru_cache(maxsize=4)
+@lru_cache(maxsize=1)
 def _powers(count: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of BASE and of its inverse modulo 2 to the 64."""
     inverse = np.uint64(pow(int(BASE), -1, 1 << 64))
@@ -36,7 +36,7 @@ def _powers(count: int) -> tuple[np.ndarray, np.ndarray]:
 
 def _word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A hash of the bytes between each start and end, from one running sum."""
-    up, down = _powers(1 << max(20, int(len(data)).bit_length()))
+    up, down = _powers(1 << max(PORTION_BYTES.bit_length(), len(data).bit_length()))
     running = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[:len(data)], out=running[1:])
     return mixed((running[ends] - running[starts]) * down[starts])
