@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import glob
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -132,3 +134,15 @@ def test_quarantine_holds_whole_rows(spark, scratch):
     expected = jobs.load_rejects(spark, source)
     assert _rows(kept.select(*expected.columns).na.fill("")) == _rows(expected.na.fill(""))
     assert {"transaction_id", "customer_id", "item"} <= set(kept.columns)
+
+
+@pytest.mark.parametrize("load", [loading.incremental_load, loading.replace_days])
+def test_new_facts_are_not_copied_to_the_scratch_folder(spark, scratch, load):
+    part, ns = f"{scratch}/part.parquet", f"{scratch}/wh"
+    spark.read.parquet(f"{tables_dir('sf0.001')}/shop_transactions.parquet").filter("line_no <= 300").write.parquet(part)
+    loading.create_star_schema(spark, ns)
+    copies = f"{spark.conf.get('spark.checkpoint.dir')}/*/facts"
+    before = set(glob.glob(copies))
+    n_facts = load(spark, part, ns).count()
+    assert n_facts and set(glob.glob(copies)) == before
+    assert [r.n_facts for r in loading.read_ledger(spark, ns).collect()] == [n_facts]
