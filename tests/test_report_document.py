@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import tables_dir
-from tillroll.plans import jobs, refresh
+from test_plans import plan_text
+from tillroll.plans import jobs, pipelines, refresh
 from tillroll.sources.warehouse import read_star_schema
 
 
@@ -62,3 +63,24 @@ def test_a_load_without_facts_changes_nothing(spark, scratch):
     some = replace(wh, facts=wh.facts.where("id % 20 = 0 or cust_id is null or trans_date is null"))
     before = _rows(refresh.refresh_sales_reports(spark, some, "some", scratch))
     assert before and _rows(refresh.refresh_sales_reports(spark, nothing, "last", scratch)) == before
+
+
+def test_missing_keys_and_repeated_facts_count_as_in_one_document(spark, scratch):
+    wh = read_star_schema(spark, tables_dir("sf0.001"))
+    facts = wh.facts.where("id % 5 = 0")
+    # Made up for the test: facts without a customer, date or place, and some that come twice.
+    for column, n in (("cust_id", 3), ("trans_date", 7), ("loc_id", 11)):
+        facts = facts.withColumn(column, F.when(F.col("id") % n != 0, F.col(column)))
+    wh.facts = facts.unionByName(facts.where("id % 13 = 0"))
+    for load in (0, 1):
+        part = replace(wh, facts=wh.facts.where(F.col("id") % 2 == load))
+        found = refresh.refresh_sales_reports(spark, part, str(load), f"{scratch}/reports")
+    assert _rows(found) == _rows(pipelines.save_report_document(wh, f"{scratch}/whole"))
+
+
+def test_basket_items_are_moved_once_to_be_counted_and_paired(spark):
+    items = spark.createDataFrame([], refresh.BASKET_ITEMS)
+    plan = plan_text(refresh._pair_changes(items.where("n > 0"), items.where("n > 1")))
+    moves = [line for line in plan.splitlines() if line.startswith("Arguments: hashpartitioning(")]
+    # Items afterwards, items before, and the changes of each pair.
+    assert len(moves) == 3

refresh_sales_reports: pair the items of a basket after one shuffle

Symptom: refresh_sales_reports moves far more data between tasks than it reads; counting item pairs takes the largest part.
Evidence: Spark's event log over the sf0.1 tables shows each load shuffling basket items by basket and item to count them, then again by basket to pair them, and this twice: for the baskets as they are now and as they were.
Fix: items are moved by basket once, which puts them in place for both the count and the pairs.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2767 -> 2837 s, shuffle 9.80 -> 6.52 GB, spill 0.00 -> 0.24 GB, read 3.09 -> 3.22 GB, longest task 27 -> 47 s, peak JVM execution memory of a task 352 -> 1042 MB; at 6 GB of input CPU 12526 -> 10424 s, shuffle 58.32 -> 38.09 GB, spill 2.49 -> 1.81 GB, read 18.43 -> 18.93 GB, longest task 26 -> 38 s, peak JVM execution memory of a task 940 -> 1109 MB; with hot keys, at 1 GB of input CPU 3239 -> 2914 s, shuffle 8.54 -> 5.79 GB, spill 0.00 -> 0.05 GB, read 2.84 -> 2.96 GB, longest task 55 -> 53 s, peak JVM execution memory of a task 285 -> 908 MB.

@@ -89,7 +89,8 @@ def _earlier_items(new: DataFrame, stored: DataFrame) -> DataFrame:
 def _pair_changes(new: DataFrame, earlier: DataFrame) -> DataFrame:
     """How much the load changes the count of each item pair."""
     def pairs(items: DataFrame, sign: int) -> DataFrame:
-        counts = items.where("item is not null").groupBy(*BASKET, "item").agg(F.sum("n").alias("n"))
+        # Moved by basket, rows are in place for both counting items and pairing them.
+        counts = items.where("item is not null").repartition(*BASKET).groupBy(*BASKET, "item").agg(F.sum("n").alias("n"))
         return baskets.weighted_pairs(counts, BASKET).withColumn("weight", F.col("weight") * sign)
 
     changes = pairs(new.unionByName(earlier), 1).unionByName(pairs(earlier, -1))
