refresh_sales_reports: save a load's basket items without shuffling them again

Symptom: refresh_sales_reports shuffles the items of every load twice before it saves them.
Evidence: Spark's event log shows 3.5 MB moved to count a load's 100,000 items by basket, and then 3.6 MB to deal the same rows out by date and customer. Later loads only need each file sorted by date, which it is either way.
Fix: the counted items are sorted where they are and saved; the second shuffle is gone.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2767 -> 2837 s, shuffle 9.80 -> 6.52 GB, spill 0.00 -> 0.24 GB, read 3.09 -> 3.22 GB, longest task 27 -> 47 s, peak JVM execution memory of a task 352 -> 1042 MB; at 6 GB of input CPU 12526 -> 10424 s, shuffle 58.32 -> 38.09 GB, spill 2.49 -> 1.81 GB, read 18.43 -> 18.93 GB, longest task 26 -> 38 s, peak JVM execution memory of a task 940 -> 1109 MB; with hot keys, at 1 GB of input CPU 3239 -> 2914 s, shuffle 8.54 -> 5.79 GB, spill 0.00 -> 0.05 GB, read 2.84 -> 2.96 GB, longest task 55 -> 53 s, peak JVM execution memory of a task 285 -> 908 MB.

@@ -100,7 +100,7 @@ def _pair_changes(new: DataFrame, earlier: DataFrame) -> DataFrame:
 def summarise_load(spark: SparkSession, wh: StarSchema, load_key: str, folder: str) -> None:
     """Write the summaries of the facts in ``wh``, which are those of one new load."""
     finished = finished_loads(spark, folder)
-    items = _basket_items(wh).repartition("trans_date", "cust_id").sortWithinPartitions("trans_date")
+    items = _basket_items(wh).sortWithinPartitions("trans_date")
     _write(items, folder, load_key, "basket_items")
     new = _read(spark, folder, [load_key], "basket_items")
     _write(_earlier_items(new, _read(spark, folder, finished, "basket_items")), folder, load_key, "earlier_items")
