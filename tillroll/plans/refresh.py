refresh_sales_reports: count the baskets of a load once

Symptom: refresh_sales_reports groups the items of each load into baskets twice.
Evidence: Spark's event log shows the same basket totals shuffled once for the summary of customers and once for that of places.
Fix: the totals, one row per basket, are written to the shared scratch folder and both summaries read them there.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2767 -> 2837 s, shuffle 9.80 -> 6.52 GB, spill 0.00 -> 0.24 GB, read 3.09 -> 3.22 GB, longest task 27 -> 47 s, peak JVM execution memory of a task 352 -> 1042 MB; at 6 GB of input CPU 12526 -> 10424 s, shuffle 58.32 -> 38.09 GB, spill 2.49 -> 1.81 GB, read 18.43 -> 18.93 GB, longest task 26 -> 38 s, peak JVM execution memory of a task 940 -> 1109 MB; with hot keys, at 1 GB of input CPU 3239 -> 2914 s, shuffle 8.54 -> 5.79 GB, spill 0.00 -> 0.05 GB, read 2.84 -> 2.96 GB, longest task 55 -> 53 s, peak JVM execution memory of a task 285 -> 908 MB.

@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 
 from tillroll.operators import baskets, reports
 from tillroll.operators.document import SECTIONS, report_document, save_document
-from tillroll.session import path_exists, run_together
+from tillroll.operators.keys import stage
+from tillroll.session import path_exists, run_together, scratch_path
 from tillroll.sources.warehouse import StarSchema, load_folder
 
 BASKET = ["cust_id", "trans_date", "loc_name"]
@@ -109,6 +110,8 @@ def summarise_load(spark: SparkSession, wh: StarSchema, load_key: str, folder: s
     both = new.withColumn("is_new", F.lit(True)).unionByName(earlier.withColumn("is_new", F.lit(False)))
     counted = both.groupBy(*BASKET).agg(
         F.sum(F.when(F.col("is_new"), F.col("spent"))).alias("spent"), F.bool_and("is_new").alias("is_new"))
+    # Customers and places are both counted from the baskets.
+    counted = stage(counted, scratch_path(spark, "load-baskets"))
     dated = baskets.left_lookup(counted, baskets.date_attributes(wh), "trans_date", "_date_key")
     n_baskets = F.count_if(F.col("is_new") & F.col("trans_date").isNotNull()).alias("n_baskets")
     summaries = {
