@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import glob
 
 import pytest
@@ -12,7 +13,8 @@ from oracle import compare, duckdb_over
 from tillroll.plans import reference_sql as sql
 from tillroll.operators import warehouse
 from tillroll.plans import jobs, loading
-from tillroll.schema import FACT_SALES, WAREHOUSE_SCHEMAS, WAREHOUSE_TABLES
+from tillroll.schema import (DIM_CUSTOMERS, DIM_DATES, DIM_LOCATIONS, DIM_PRODUCTS, FACT_SALES, WAREHOUSE_SCHEMAS,
+                             WAREHOUSE_TABLES)
 from tillroll.sources.warehouse import read_star_schema, read_table, table_path
 
 
@@ -146,3 +148,19 @@ def test_new_facts_are_not_copied_to_the_scratch_folder(spark, scratch, load):
     n_facts = load(spark, part, ns).count()
     assert n_facts and set(glob.glob(copies)) == before
     assert [r.n_facts for r in loading.read_ledger(spark, ns).collect()] == [n_facts]
+
+
+LOADABLE = ("line_no long, customer_id string, transaction_date date, item string, category string, "
+            "location string, quantity double")
+
+
+def test_dimension_members_keep_missing_categories_and_the_first_line(spark):
+    day, later = datetime.date(2024, 1, 31), datetime.date(2024, 2, 1)
+    rows = spark.createDataFrame([
+        (7, "c1", day, "tea", None, "online", 1.0), (5, "c1", day, "tea", None, "in-store", 1.0),
+        (5, "c1", day, "tea", None, "in-store", 1.0), (3, "c2", later, "tea", "drinks", "online", 2.0)], LOADABLE)
+    members = {name: sorted(map(tuple, df.collect()), key=repr) for name, df in warehouse.dimension_members(rows).items()}
+    assert members == {DIM_CUSTOMERS: [("c1", 5), ("c2", 3)], DIM_DATES: [(day, 5), (later, 3)],
+                       DIM_PRODUCTS: [("tea", "drinks", 3), ("tea", None, 5)],
+                       DIM_LOCATIONS: [("in-store", 5), ("online", 3)]}
+    assert all(df.isEmpty() for df in warehouse.dimension_members(rows.limit(0)).values())
