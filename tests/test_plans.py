@@ -8,7 +8,7 @@ import io
 import pytest
 
 from conftest import tables_dir
-from tillroll.plans import jobs
+from tillroll.plans import jobs, pipelines
 
 JOBS = ["clean_raw_sales", "load_rejects", "customer_baskets", "daily_baskets", "pair_counts",
         "customer_totals", "sales_by_fy_month", "baskets_by_month_customer",
@@ -52,3 +52,11 @@ def test_recommendations_keep_the_candidates_of_a_customer_in_place(spark):
     # Only what customers bought is moved, not the many more candidates joined to it.
     moved = [line for line in plan.splitlines() if line.startswith("Arguments: hashpartitioning(")]
     assert moved and not any("candidate" in line for line in moved)
+
+
+def test_dimensions_are_built_without_reading_all_loadable_rows_again(spark, scratch):
+    clean = pipelines.clean_sales(jobs.read_raw_sales(spark, tables_dir("sf0.001")), f"{scratch}/clean")
+    star, _ = pipelines.build_star(clean, f"{scratch}/star")
+    assert any("/cleaned/" in path for path in star.facts.inputFiles())
+    for dimension in (star.customers, star.dates, star.products, star.locations):
+        assert not any("/cleaned/" in path for path in dimension.inputFiles())
